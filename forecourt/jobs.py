@@ -193,7 +193,7 @@ def price_history_as_of(spark: SparkSession, folder: str, day: dt.date = HISTORY
     """The history a full rebuild would have produced on ``day`` from the rows loaded by then."""
     cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     staged = _staged(spark, folder).where(
-        (F.col("loaded_at_utc") < F.lit(cutoff).cast("timestamp_ntz")) & (F.col("extraction_date") <= F.lit(day))
+        (F.col("loaded_at_utc") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")) & (F.col("extraction_date") <= F.lit(day))
     )
     return H.price_history(staged, as_of=day)
 
