@@ -154,3 +154,17 @@ def overlaps(history: DataFrame, as_of: dt.date) -> DataFrame:
         "inner",
     )
     return joined.select("site_id", "valid_from_a", "valid_to_a", "valid_from_b", "valid_to_b")
+
+
+def sites_with_several_open_rows(history: DataFrame) -> DataFrame:
+    """Sites (NULL as one site) with two or more open periods, and the span of their starts."""
+    return (
+        open_rows(history)
+        .groupBy("site_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("open_rows"),
+            F.min("valid_from").alias("first_open_from"),
+            F.max("valid_from").alias("last_open_from"),
+        )
+        .where(F.col("open_rows") >= 2)
+    )
