@@ -6,6 +6,8 @@ Prices arrive as text in pence.  ``'0'`` (exactly that text) is the feed's
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,7 +113,8 @@ def exact_mean(sum_col: Column, count_col: Column, price_scale: int = 4) -> Colu
     """
     units = _sum_in_units(sum_col, price_scale) * F.lit(10 ** (8 - price_scale))
     rounded = _round_div_half_away(units, count_col)
-    value = (rounded / F.lit(10**8)).cast(MEAN_TYPE)
+    # decimal(28,0) x decimal(9,8) fits decimal(38,8), so the scaling is exact.
+    value = (rounded.cast("decimal(28,0)") * F.lit(Decimal("0.00000001"))).cast(MEAN_TYPE)
     return F.when(count_col > 0, value)
 
 
@@ -120,5 +123,5 @@ def exact_mean_pounds(sum_col: Column, count_col: Column, price_scale: int = 4)
     units = _sum_in_units(sum_col, price_scale)
     den = count_col * F.lit(10 ** (price_scale))
     rounded = _round_div_half_away(units, den)
-    value = (rounded / F.lit(100)).cast(POUNDS_TYPE)
+    value = (rounded.cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast(POUNDS_TYPE)
     return F.when(count_col > 0, value)
