@@ -237,12 +237,24 @@ def stations_without_current_price(spark: SparkSession, folder: str) -> DataFram
 # --- quality ------------------------------------------------------------------------------
 
 
-def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
+def _checked_tables(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the station dimension and the history the checks run on, and
+    returns them as stored, so that each check scans a table instead of
+    recomputing it."""
     staged = _staged(spark, folder)
-    return quality_report(spark, station_dimension(staged), H.price_history(staged))
+    stations = replace_table(station_dimension(staged), table_path(spark, job, "stations"))
+    history = replace_table(H.price_history(staged), table_path(spark, job, "history"))
+    return stations, history
+
+
+def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared checks over the station dimension and the history, one row per check."""
+    stations, history = _checked_tables(spark, folder, "quality_check_report")
+    return quality_report(spark, stations, history)
 
 
 def quality_check_violations(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    return quality_violations(station_dimension(staged), H.price_history(staged))
+    """Every violation behind the declared checks."""
+    stations, history = _checked_tables(spark, folder, "quality_check_violations")
+    return quality_violations(stations, history)
 
