@@ -152,8 +152,7 @@ def latest_snapshot_per_site_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_change_flags(spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = H.latest_snapshot(_staged(spark, folder))
-    flags = H.change_flags(snapshot.select("site_id", "extraction_date", *H.STAGED_PRICES))
+    flags = H.change_flags(H.latest_prices(_staged(spark, folder)))
     return flags.select(
         "site_id",
         "extraction_date",

@@ -38,10 +38,22 @@ def latest_snapshot(staged: DataFrame, keys: Sequence[str] = ("site_id",)) -> Da
     """One staged row per key and ``extraction_date``: the last loaded, ties to the
     smallest prices and then attributes, NULLs last."""
     keys = list(keys)
-    ties = [c for c in SNAPSHOT_TIE_BREAK if c not in keys]
+    ties = [c for c in SNAPSHOT_TIE_BREAK if c in staged.columns and c not in keys]
     return latest_per_key(staged, [*keys, "extraction_date"], ["loaded_at_utc"], ties)
 
 
+def latest_prices(staged: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
+    """The kept prices per key and day (last loaded, ties to the smallest prices).
+
+    Only the key, day, load time and the four prices are read, so the wide text
+    columns (names, addresses) never leave the scan.  Rows that tie on load time
+    and all four prices give the same prices whichever wins.
+    """
+    keys = list(keys)
+    narrow = staged.select(*keys, "extraction_date", "loaded_at_utc", *STAGED_PRICES)
+    return latest_snapshot(narrow, keys).select(*keys, "extraction_date", *STAGED_PRICES)
+
+
 def greatest_day(staged: DataFrame) -> dt.date | None:
     """The latest snapshot day in the input (one-row aggregate, read as a literal)."""
     return staged.agg(F.max("extraction_date")).first()[0]
@@ -88,7 +100,7 @@ def price_history(
     keys = list(keys)
     if as_of is None:
         as_of = greatest_day(staged)
-    snapshot = latest_snapshot(staged, keys).select(*keys, "extraction_date", *STAGED_PRICES)
+    snapshot = latest_prices(staged, keys)
     flagged = with_previous(snapshot, keys, "extraction_date", STAGED_PRICES, PREVIOUS)
     if null_safe:
         first_row = F.row_number().over(
