@@ -1,9 +1,9 @@
 """Reading input tables and writing results.
 
-Results are Parquet directories.  ``replace_table`` overwrites a table in full;
+Results are Parquet directories.  ``replace_table`` overwrites a table in full
+and returns it as read back, so callers see exactly what was stored;
 ``write_partitions`` replaces only the partitions present in the data (dynamic
-partition overwrite); ``append_table`` appends.  Each returns the table as read
-back, so callers see exactly what was stored.
+partition overwrite); ``append_table`` appends.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replaces only the partitions of ``path`` that ``df`` has rows for."""
     (
         df.write.mode("overwrite")
@@ -41,7 +41,6 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> D
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
