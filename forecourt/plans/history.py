@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.prices import pence_to_pounds
@@ -120,13 +120,17 @@ def history_rows(periods: DataFrame, as_of: dt.date | None, keys: Sequence[str]
     for g in GRADES:
         cols.append(F.col(f"price_{g}").alias(f"price_{g}_pence"))
         cols.append(pence_to_pounds(f"price_{g}").alias(f"price_{g}_gbp"))
-    as_of_lit = F.lit(as_of).cast("date")
     cols.append(F.col("first_day").alias("valid_from"))
-    cols.append(F.when(F.col("last_day") == as_of_lit, F.lit(None).cast("date")).otherwise(F.col("last_day")).alias("valid_to"))
+    cols.append(open_end(F.col("last_day"), as_of).alias("valid_to"))
     out = periods.select(*cols)
     return out.select(*keys, *HISTORY_COLUMNS[1:])
 
 
+def open_end(last_seen: Column, as_of: dt.date) -> Column:
+    """``valid_to``: NULL when the period was last seen on ``as_of``, else that day."""
+    return F.when(last_seen == F.lit(as_of).cast("date"), F.lit(None).cast("date")).otherwise(last_seen)
+
+
 def open_rows(history: DataFrame) -> DataFrame:
     """Rows whose period is still open (``valid_to`` NULL)."""
     return history.where(F.col("valid_to").isNull())

@@ -61,3 +61,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")) or bool(
         fs.listStatus(hadoop_path)
     )
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """A few rows, in no particular order, for a quick look at a result."""
+    return df.limit(n)

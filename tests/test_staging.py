@@ -64,3 +64,15 @@ def test_dates_and_load_times(spark):
     r = stage(raw_frame(spark, [raw_row(n=3)])).collect()[0]
     assert r.extraction_date.isoformat() == "2025-01-03"
     assert r.loaded_at_utc.hour == 9
+
+
+def test_safe_col_gives_text_or_typed_null(spark):
+    from forecourt.functions.json import safe_col
+
+    df = spark.createDataFrame(
+        [({"latitude": 51.5}, {"E10": "140"})], "location struct<latitude:double>, prices map<string,string>"
+    )
+    got = df.select(
+        safe_col(df, "location.latitude"), safe_col(df, "location.longitude"), safe_col(df, "prices.E10"), safe_col(df, "prices.B7")
+    ).first()
+    assert tuple(got) == ("51.5", None, "140", None)
