@@ -39,15 +39,15 @@ def failed_number_text(c: Column | str, sentinel: str | None = None) -> Column:
 
 
 def _number(c: Column, target: str, strict: bool, name: str) -> Column:
+    # One regular-expression match per value: the captured number, or '' when
+    # the text is not a number.
     text = F.regexp_extract(c, NUMBER_TEXT, 1)
-    parsed = text.try_cast(target) if not strict else text.cast(target)
+    is_number = text != F.lit("")
     if strict:
-        return F.when(c.isNull(), F.lit(None).cast(target)).when(
-            is_number_text(c), parsed
-        ).otherwise(
+        return F.when(c.isNull(), F.lit(None).cast(target)).when(is_number, text.cast(target)).otherwise(
             F.raise_error(F.concat(F.lit(f"not a number in {name}: '"), c, F.lit("'"))).cast(target)
         )
-    return F.when(is_number_text(c), parsed)
+    return F.when(is_number, text.try_cast(target))
 
 
 def price_from_text(
