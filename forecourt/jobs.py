@@ -20,7 +20,8 @@ from forecourt.plans import staging as S
 from forecourt.plans.quality import quality_report, quality_violations
 from forecourt.plans.stations import last_seen_days, station_dimension
 from forecourt.schemas import STAGED_COLUMNS
-from forecourt.session import table_path
+from forecourt.session import new_table_folder, table_path
+from forecourt.sources.raw import deduplicate_raw
 from forecourt.sources.tables import publish_view, read_table, replace_table
 
 RAW = "raw_fuel_prices"
@@ -93,10 +94,8 @@ def raw_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table without exact repeats, written partitioned by day."""
-    from forecourt.sources.raw import deduplicate_raw
-
-    return deduplicate_raw(_raw(spark, folder), table_path(spark, "raw_deduplicated", "raw"))
+    """The raw table without exact repeats, written partitioned by day to a fresh table."""
+    return deduplicate_raw(_raw(spark, folder), new_table_folder(spark, "raw_deduplicated", "raw"))
 
 
 def duplicate_load_report(spark: SparkSession, folder: str) -> DataFrame:
