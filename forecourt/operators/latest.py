@@ -23,9 +23,9 @@ _ORDER = "__order"
 _PAYLOAD = "__row"
 
 
-def _descending_key(df: DataFrame, column: str) -> list[Column]:
+def _descending_key(schema: T.StructType, column: str) -> list[Column]:
     """Struct fields that sort ``column`` descending with NULLs last under ``min``."""
-    dtype = df.schema[column].dataType
+    dtype = schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         value = -F.unix_micros(c.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else c)
@@ -42,8 +42,9 @@ def order_struct(df: DataFrame, descending: Sequence[str], ascending: Sequence[s
     """A struct whose natural order is: ``descending`` columns greatest first,
     then ``ascending`` columns smallest first, NULLs last everywhere."""
     fields: list[Column] = []
+    schema = df.schema
     for column in descending:
-        fields.extend(_descending_key(df, column))
+        fields.extend(_descending_key(schema, column))
     for column in ascending:
         fields.extend([F.col(column).isNull(), F.col(column)])
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
@@ -60,8 +61,10 @@ def latest_per_key(
     All columns of the winning row are returned, in the input's column order.
     NULL keys form one group each, as in ``GROUP BY``.
     """
-    others = [c for c in df.columns if c not in keys]
+    columns = df.columns
+    others = [c for c in columns if c not in keys]
     rank = order_struct(df, newest_first, tie_break)
     packed = F.struct(rank.alias(_ORDER), F.struct(*others).alias(_PAYLOAD))
     best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{_PAYLOAD}.{c}").alias(c) for c in others]).select(*df.columns)
+    out = [F.col(c) if c in keys else F.col(f"__best.{_PAYLOAD}.{c}").alias(c) for c in columns]
+    return best.select(*out)
