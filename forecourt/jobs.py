@@ -130,6 +130,11 @@ def daily_brand_averages_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return M.daily_brand_averages(snapshot)
 
 
+def brand_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest, highest and median E10 and B7 price per day and retailer."""
+    return M.brand_price_spread(H.latest_snapshot(_staged(spark, folder)))
+
+
 # --- stations -----------------------------------------------------------------------
 
 
