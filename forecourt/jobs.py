@@ -86,10 +86,12 @@ def suspicious_price_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_load_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per load (retailer, day, load time) with row, site and NULL-site counts and its load number."""
     return R.load_inventory(_raw(spark, folder))
 
 
 def raw_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows repeated with identical values in all 13 columns, with their number of copies."""
     return R.exact_duplicates(_raw(spark, folder))
 
 
@@ -99,18 +101,22 @@ def raw_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations delivered more than once for one retailer and day, with row and load counts."""
     return R.duplicate_loads(_raw(spark, folder))
 
 
 def late_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads that arrived after their snapshot day, with the delay in days and their row count."""
     return R.late_loads(_raw(spark, folder))
 
 
 def site_ids_across_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Site ids delivered by two or more retailers, with the retailers and the span of days."""
     return R.site_ids_across_brands(_raw(spark, folder))
 
 
 def brand_station_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct stations per day and retailer (HyperLogLog), for monitoring."""
     return R.approximate_station_counts(_staged(spark, folder))
 
 
@@ -145,6 +151,7 @@ def station_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_dimension_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Station dimension keyed by retailer and site id."""
     return station_dimension(_staged(spark, folder), keys=("retailer_brand", "site_id"))
 
 
@@ -152,10 +159,12 @@ def station_dimension_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot_per_site_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The last loaded staged row per site id and snapshot day."""
     return H.latest_snapshot(_staged(spark, folder)).select(*STAGED_COLUMNS)
 
 
 def price_change_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and day: previous prices, period-start flags and running period numbers under both NULL rules."""
     flags = H.change_flags(H.latest_prices(_staged(spark, folder)))
     return flags.select(
         "site_id",
@@ -170,6 +179,7 @@ def price_change_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_price_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and retailer: observed sites, sites whose prices changed and sites seen first."""
     snapshot = H.latest_snapshot(_staged(spark, folder))
     flags = H.change_flags(snapshot.select("site_id", "retailer_brand", "extraction_date", *H.STAGED_PRICES))
     return M.brand_price_change_counts(flags)
@@ -185,10 +195,12 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """The price history where a price appearing or disappearing also starts a period."""
     return _history(spark, folder, null_safe=True)
 
 
 def price_history_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """The price history keyed by retailer and site id."""
     return H.price_history(_staged(spark, folder), keys=("retailer_brand", "site_id"))
 
 
@@ -208,30 +220,36 @@ def current_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_prices_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """Open periods of the null-safe history (at most one per site)."""
     return H.open_rows(_history(spark, folder, null_safe=True))
 
 
 def prices_on_date(spark: SparkSession, folder: str, day: dt.date = PRICES_ON_DAY) -> DataFrame:
+    """History rows valid on one day."""
     return H.valid_on(_history(spark, folder), day)
 
 
 def history_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of periods of one site whose covered days intersect."""
     staged = _staged(spark, folder)
     as_of = H.greatest_day(staged)
     return H.overlaps(H.price_history(staged, as_of=as_of), as_of)
 
 
 def current_prices_with_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Current prices joined to the station attributes."""
     staged = _staged(spark, folder)
     current = H.open_rows(H.price_history(staged))
     return M.current_with_stations(current, station_dimension(staged))
 
 
 def cheapest_current_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The five cheapest plausible current E10 prices per retailer."""
     return M.cheapest_stations(current_prices_with_stations(spark, folder))
 
 
 def stations_without_current_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations with no current price, with the last day they were seen."""
     staged = _staged(spark, folder)
     current = H.open_rows(H.price_history(staged))
     return M.stations_without_current(station_dimension(staged), current, last_seen_days(staged))
