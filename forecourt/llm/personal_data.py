@@ -25,8 +25,7 @@ LEAST_SCORE = 0.8
 LEAST_DIGITS = 5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_LOCAL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@)")
-_LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*+")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -51,18 +50,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     kind's check are dropped.  Every rule reads a text once, however long its tokens.
     """
     found = []
-    if "@" in text:
-        done = 0
-        for match in _LOCAL.finditer(text):
-            start = match.start()
-            domain = _DOMAIN.match(text, match.end() + 1)
-            while domain:
+    done, at = 0, text.find("@")
+    while at >= 0:
+        domain = _DOMAIN.match(text, at + 1)
+        if domain:
+            start = at
+            while start > done and text[start - 1] in _LOCAL:
+                start -= 1
+            if start < at:
                 found.append((start, 0, domain.end()))
-                done = domain.end()  # what follows a match may begin another one
-                rest = _LOCAL_PART.match(text, done)
-                if rest.end() == done or text[rest.end() : rest.end() + 1] != "@":
-                    break
-                start, domain = done, _DOMAIN.match(text, rest.end() + 1)
+                done = domain.end()
+        at = text.find("@", at + 1)
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for match in _NUMBER.finditer(text):
         if match.end() - match.start() >= 14:
