@@ -8,9 +8,9 @@ says.  Bands of the signature are the keys of candidate buckets.
 Documents with equal sets are merged first.  In each bucket, every member is then
 compared with one centre, the member that shares most buckets with others, so a
 bucket gives as many pairs as it has members.  What is left after that are buckets
-whose members lie in several groups: there, every member outside the bucket's
-largest group is compared with the members of other groups, so that no link between
-bucket mates is lost.  Every link is confirmed on the full sets.
+whose members lie in several groups: their members are compared across groups, found
+by the rarest shingles they share, so that no link between them is lost.  Every link
+is confirmed on the full sets.
 
 With 48 bands of 5 bins, two documents at a similarity of 0.75 share no bucket with
 a probability of 2e-6.
@@ -76,6 +76,17 @@ def _sets(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "hashes"])
 
 
+def _listed(batches):
+    for batch in batches:
+        found = [np.frombuffer(value.as_py(), np.int64) for value in batch.column(2)]
+        lengths = np.array([len(x) for x in found], np.int32)
+        values = pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(lengths), pa.ListArray.from_arrays(ends, values)], names=["id", "component", "n", "hashes"]
+        )
+
+
 def _similar(threshold: int):
     def compare(batches):
         for batch in batches:
@@ -105,6 +116,34 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def _rare_partners(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """All pairs (a, b) of different components whose sets can be similar enough.
+
+    Shingles are ordered from rare to common.  In that order, the first shingle that two
+    similar sets share must leave enough of both sets behind it to reach the similarity.
+    So only the rare start of each set is joined, and passages that very many documents
+    hold give no pairs.
+    """
+    each = stored(
+        sets.join(members, "id").select("id", "component", "hashes").mapInArrow(_listed, "id long, component long, n int, hashes array<long>"), "open_sets"
+    )
+    each = each.select("id", "component", "n", F.explode("hashes").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    ordered = (
+        each.join(counts, "shingle", "left").groupBy("id", "component", "n")
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("held", F.lit(1)).alias("held"), "shingle"))).alias("s"))
+        .select("id", "component", "n", F.posexplode(F.slice("s", 1, F.col("n") - F.ceil(F.col("n") * threshold / 100).cast("int") + 1)).alias("place", "s"))
+        .where("s.held > 1").select("id", "component", (F.col("n") - F.col("place")).alias("rest"), "n", F.col("s.shingle").alias("shingle"))
+    )
+    start = stored(ordered, "rare_starts")
+    a, b = start.alias("a"), start.alias("b")
+    reaches = F.least("a.rest", "b.rest") * (100 + threshold) >= threshold * (F.col("a.n") + F.col("b.n"))
+    return (
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & reaches)
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    )
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75) -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``threshold`` percent or more.
 
@@ -142,14 +181,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         shared.select("band", "id").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")),
         "placed",
     )
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = placed.join(main.select("band", F.col("m.component").alias("main")), "band")
-    outside = mixed.where("component != main").select("band", F.col("id").alias("o"), F.col("component").alias("other"))
-    left = (
-        mixed.join(outside, "band").where("component != other and (component = main or id < o)")
-        .select(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).distinct()
-    )
+    split = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    open_ids = placed.join(split, "band", "left_semi").select("id", "component").distinct()
+    left = _rare_partners(open_ids, sets, threshold)
     more = stored(_linked(left, sets, threshold), "other_links")
     if not more.isEmpty():
         groups = components(links.union(more), "a", "b").withColumnRenamed("node", "id")
