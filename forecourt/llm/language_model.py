@@ -29,7 +29,7 @@ ORDER = 3
 DISCOUNT = 0.5
 ADDED = 0.1
 END = random_values(1, 9)[0]
-_RECORDS = 4 << 20
+_RECORDS = 1 << 20
 
 
 def tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
