@@ -27,7 +27,7 @@ from forecourt.llm.shared import buckets, stored
 from forecourt.llm.text_arrays import BYTE_CODES, prefix_hashes, slices, span_hashes
 
 WINDOW, GRAM = 100, 32
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _RECORDS = 1 << 20
 _FIELDS = {"anchor": np.uint64, "content": np.uint32, "doc": np.int64, "start": np.int32, "strings": np.uint8}
 _SPANS = "doc long, start int, stop int, anchor long"
@@ -107,9 +107,11 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"doc": part["doc"][kept], "start": part["start"][kept], "stop": stop[kept], "anchor": anchor})
 
 
-def longest_previous(symbols: np.ndarray, limit: int) -> np.ndarray:
+def longest_previous(symbols: np.ndarray, limit: int, at: np.ndarray | None = None) -> np.ndarray:
     """For each position, the length of the longest match that starts earlier, up to ``limit``.
 
+    With ``at``, a mask, only those positions are matched with each other.
+
     Suffixes are sorted by doubling the compared length.  The ranks of each length are
     kept, which gives the common length of any two suffixes in a few comparisons.
     """
@@ -120,7 +122,7 @@ def longest_previous(symbols: np.ndarray, limit: int) -> np.ndarray:
         after = np.zeros(n, np.int64)
         after[: max(0, n - length)] = rank[length:] + 1
         key = rank * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[False], key[order][1:] != key[order][:-1]]))
         length *= 2
@@ -143,12 +145,11 @@ def longest_previous(symbols: np.ndarray, limit: int) -> np.ndarray:
         return shared
 
     best = np.zeros(n, np.int64)
+    order = order if at is None else order[at[order]]
     for direction in (order, order[::-1]):
-        nearest = np.arange(-1, n - 1)
-        while True:
-            wrong = np.flatnonzero((nearest >= 0) & (direction[nearest] > direction))
-            if len(wrong) == 0:
-                break
+        nearest = np.arange(-1, len(order) - 1)
+        wrong = np.arange(1, len(order))
+        while len(wrong := wrong[(nearest[wrong] >= 0) & (direction[nearest[wrong]] > direction[wrong])]):
             nearest[wrong] = nearest[nearest[wrong]]
         has = nearest >= 0
         found = common(direction[has], direction[nearest[has]])
@@ -176,7 +177,8 @@ def _matched(rows: list) -> pa.RecordBatch:
     at = np.cumsum(sizes + 1) - sizes - 1
     symbols = np.frombuffer(b"\0".join(r[3] for r in rows) + b"\0", np.uint8).astype(np.int64)
     symbols[at + sizes] = 256 + np.arange(len(rows))
-    repeat = np.flatnonzero(longest_previous(symbols, WINDOW) >= WINDOW)
+    left = np.repeat(at + sizes, sizes + 1) - np.arange(len(symbols))
+    repeat = np.flatnonzero(longest_previous(symbols, WINDOW, left >= WINDOW) >= WINDOW)
     segment = np.searchsorted(at, repeat, "right") - 1
     begins = starts[segment] + repeat - at[segment]
     edge = np.flatnonzero((anchors == anchors[0]) | (anchors == anchors[-1]))
