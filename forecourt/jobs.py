@@ -18,9 +18,9 @@ from forecourt.plans import marts as M
 from forecourt.plans import raw_reports as R
 from forecourt.plans import staging as S
 from forecourt.plans.quality import quality_report, quality_violations
-from forecourt.plans.stations import last_seen_days, station_dimension
+from forecourt.plans.stations import attribute_changes, last_seen_days, station_dimension
 from forecourt.schemas import STAGED_COLUMNS
-from forecourt.session import new_table_folder, table_path
+from forecourt.session import new_table_folder
 from forecourt.sources.raw import deduplicate_raw
 from forecourt.sources.tables import publish_view, read_table, replace_table
 
@@ -30,6 +30,8 @@ RETAILERS = "retailers"
 
 # Day of the point-in-time price lookup.
 PRICES_ON_DAY = dt.date(2025, 12, 15)
+# A current price is stale when it has stood for more than so many days.
+STALE_AFTER_DAYS = 14
 # Day of the as-of history rebuild: rows loaded before the next midnight count.
 HISTORY_AS_OF_DAY = dt.date(2025, 12, 1)
 
@@ -56,9 +58,13 @@ def staged_prices_numeric_zero(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_prices_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging that fails the whole query on any price or coordinate text that is
-    not a number; nothing is written."""
-    return S.stage(_raw(spark, folder), strict=True)
+    """Staging that fails before it returns anything when any price or coordinate text
+    is not a number, by the same rule as ``raw_parse_failures``."""
+    raw = _raw(spark, folder)
+    failing = S.parse_failures(raw).first()
+    if failing:
+        raise ValueError(f"not a number: {failing.asDict()}")
+    return S.stage(raw)
 
 
 def price_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +75,7 @@ def price_audit(spark: SparkSession, folder: str) -> DataFrame:
 def raw_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with unreadable numbers, written to a quarantine table."""
     failures = S.parse_failures(_raw(spark, folder))
-    return replace_table(failures, table_path(spark, "raw_parse_failures", "quarantine"))
+    return replace_table(failures, new_table_folder(spark, "raw_parse_failures", "quarantine"))
 
 
 def raw_length_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +132,7 @@ def brand_station_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 def daily_brand_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Daily averages per retailer over every staged row; the report table is replaced."""
     report = M.daily_brand_averages(_staged(spark, folder), ordered=False)
-    stored = replace_table(report, table_path(spark, "daily_brand_averages", "report"))
+    stored = replace_table(report, new_table_folder(spark, "daily_brand_averages", "report"))
     return M.order_report(stored)
 
 
@@ -136,6 +142,18 @@ def daily_brand_averages_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return M.daily_brand_averages(snapshot)
 
 
+def stale_current_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Current prices that have stood for more than two weeks, with their retailer."""
+    staged = _staged(spark, folder)
+    latest = H.greatest_day(staged)
+    return H.stale_prices(H.open_rows(H.price_history(staged, as_of=latest, null_safe=True)), station_dimension(staged), latest, STALE_AFTER_DAYS)
+
+
+def station_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change of a station's attributes between consecutive loads."""
+    return attribute_changes(_staged(spark, folder))
+
+
 def brand_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest, highest and median E10 and B7 price per day and retailer."""
     return M.brand_price_spread(H.latest_snapshot(_staged(spark, folder)))
@@ -147,7 +165,7 @@ def brand_price_spread(spark: SparkSession, folder: str) -> DataFrame:
 def station_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     """Station dimension keyed by site id, written in full."""
     dim = station_dimension(_staged(spark, folder))
-    return replace_table(dim, table_path(spark, "station_dimension", "stations"))
+    return replace_table(dim, new_table_folder(spark, "station_dimension", "stations"))
 
 
 def station_dimension_by_brand(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +209,7 @@ def _history(spark: SparkSession, folder: str, null_safe: bool = False) -> DataF
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     """The price history (default NULL rule), written in full."""
-    return replace_table(_history(spark, folder), table_path(spark, "price_history", "history"))
+    return replace_table(_history(spark, folder), new_table_folder(spark, "price_history", "history"))
 
 
 def price_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +234,7 @@ def price_history_as_of(spark: SparkSession, folder: str, day: dt.date = HISTORY
 def current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Open periods of the history; the current-price table is replaced in full."""
     history = _history(spark, folder)
-    return replace_table(H.open_rows(history), table_path(spark, "current_prices", "current"))
+    return replace_table(H.open_rows(history), new_table_folder(spark, "current_prices", "current"))
 
 
 def current_prices_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +281,8 @@ def _checked_tables(spark: SparkSession, folder: str, job: str) -> tuple[DataFra
     returns them as stored, so that each check scans a table instead of
     recomputing it."""
     staged = _staged(spark, folder)
-    stations = replace_table(station_dimension(staged), table_path(spark, job, "stations"))
-    history = replace_table(H.price_history(staged), table_path(spark, job, "history"))
+    stations = replace_table(station_dimension(staged), new_table_folder(spark, job, "stations"))
+    history = replace_table(H.price_history(staged), new_table_folder(spark, job, "history"))
     return stations, history
 
 

@@ -27,8 +27,10 @@ def _descending_key(schema: T.StructType, column: str) -> list[Column]:
     """Struct fields that sort ``column`` descending with NULLs last under ``min``."""
     dtype = schema[column].dataType
     c = F.col(column)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        value = -F.unix_micros(c.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else c)
+    if isinstance(dtype, T.TimestampNTZType):
+        value = F.expr("timestamp_ntz'1970-01-01 00:00:00'") - c  # local times compare as written, in any session zone
+    elif isinstance(dtype, T.TimestampType):
+        value = -F.unix_micros(c)
     elif isinstance(dtype, T.DateType):
         value = -F.unix_date(c)
     elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.DoubleType, T.FloatType)):

@@ -184,3 +184,14 @@ def sites_with_several_open_rows(history: DataFrame) -> DataFrame:
         )
         .where(F.col("open_rows") >= 2)
     )
+
+
+def stale_prices(current: DataFrame, stations: DataFrame, latest: dt.date | None, days: int) -> DataFrame:
+    """Open rows of a history whose prices have stood for more than ``days`` days before ``latest``."""
+    unchanged = F.datediff(F.lit(latest).cast("date"), F.col("valid_from")).cast("int")
+    old = current.withColumn("days_unchanged", unchanged).where(F.col("days_unchanged") > days)
+    brands = stations.select(F.col("site_id").alias("station"), "retailer_brand")
+    prices = ["price_e10_pence", "price_b7_pence", "price_e5_pence", "price_sdv_pence"]
+    return old.join(brands, F.col("site_id").eqNullSafe(F.col("station")), "left").select(
+        "site_id", "retailer_brand", *prices, "valid_from", "days_unchanged"
+    )

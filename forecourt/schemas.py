@@ -102,6 +102,6 @@ FEED_STATION_FIELDS = [
 ]
 
 FEED_ELEMENT_SCHEMA = (
-    "array<struct<site_id:string, brand:string, address:string, postcode:string, "
-    "location:struct<latitude:string, longitude:string>, prices:map<string,string>>>"
+    "struct<site_id:string, brand:string, address:string, postcode:string, "
+    "location:struct<latitude:string, longitude:string>, prices:map<string,string>>"
 )
