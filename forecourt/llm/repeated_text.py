@@ -28,7 +28,7 @@ from forecourt.llm.text_arrays import BYTE_CODES, prefix_hashes, slices, span_ha
 
 WINDOW, GRAM = 100, 32
 CHUNK_BYTES = 1 << 20
-_RECORDS = 1 << 20
+_RECORDS, _SLICE = 1 << 18, 1 << 18
 _FIELDS = {"anchor": np.uint64, "content": np.uint32, "doc": np.int64, "start": np.int32, "strings": np.uint8}
 _SPANS = "doc long, start int, stop int, anchor long"
 
@@ -68,7 +68,7 @@ def _anchors(count: int):
         held, size = [], 0
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, offsets, data in slices(batch.column(1)):
+            for row, offsets, data in slices(batch.column(1), _SLICE):
                 anchor, content, text, start, strings = segments(offsets, data)
                 held.append((anchor, content, keys[row + text], start, strings))
                 size += len(anchor)
