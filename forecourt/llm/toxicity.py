@@ -36,6 +36,7 @@ def features(offsets: np.ndarray, data: np.ndarray, useful: np.ndarray | None =
     With ``useful``, n-grams for which it is false are left out.
     """
     byte = _LOWER[data]
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     gram, found = byte, []
     for n in range(2, max(LENGTHS) + 1):
         gram = (gram[:-1] << np.uint64(8)) | byte[n - 1 :]
@@ -44,10 +45,11 @@ def features(offsets: np.ndarray, data: np.ndarray, useful: np.ndarray | None =
         if n in LENGTHS:
             hashed = ((gram + np.uint64(n << 57)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
             at = np.arange(len(gram)) if useful is None else np.flatnonzero(useful[hashed.astype(np.int64)])
-            text = np.searchsorted(offsets, at, "right") - 1
+            text = owner[at]
             inside = at + n <= offsets[text + 1]
             found.append((text[inside].astype(np.uint64) << np.uint64(BITS)) | hashed[at[inside]])
-    both = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    both = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    both = both[np.concatenate([[True], both[1:] != both[:-1]])[: len(both)]]
     return (both >> np.uint64(BITS)).astype(np.int64), (both & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 
