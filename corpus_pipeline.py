@@ -21,9 +21,8 @@ from forecourt.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents with a toxicity of 0.7 or more, learnt from all labelled ones."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    toxic = toxicity.score(docs, model).where("score >= 0.7").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    model = toxicity.train(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

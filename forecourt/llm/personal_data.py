@@ -154,17 +154,13 @@ def as_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.stop)), ",")
 
 
-def _mask(batches):
-    for batch in batches:
-        found = []
-        for text, spans in zip(*batch.columns[1:], strict=True):
-            text, parts, at = text.as_py(), [], 0
-            for span in spans.as_py() or []:
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"<{KINDS[span['kind']].upper()}>"]
-                at = max(at, span["stop"])
-            found.append(text if not parts else "".join([*parts, text[at:]]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["_id", "_masked"])
+def _replaced(text: str, spans: list[dict]) -> str:
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], f"<{KINDS[span['kind']].upper()}>"]
+        at = max(at, span["stop"])
+    return "".join([*parts, text[at:]])
 
 
 def masked(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,10 +168,15 @@ def masked(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     All rows and columns stay; a null text stays null.
     """
-    spans = personal_data(documents, key, text).where(F.size("spans") > 0).select(F.col(key).cast("long").alias("_id"), "spans")
-    changed = (
-        documents.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text")).join(spans, "_id")
-        .mapInArrow(_mask, "_id long, _masked string")
-    )
-    joined = documents.join(changed, F.col(key).cast("long") == F.col("_id"), "left")
-    return joined.select(*(F.coalesce("_masked", text).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns))
+    place, names = documents.columns.index(text), documents.columns
+
+    def run(batches):
+        for batch in batches:
+            *columns, spans = batch.columns
+            columns[place] = pa.array(
+                [_replaced(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(columns[place], spans, strict=True)], columns[place].type
+            )
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    spans = personal_data(documents, key, text).where(F.size("spans") > 0).select(F.col(key).cast("long").alias("_id"), F.col("spans").alias("_spans"))
+    return documents.join(spans, F.col(key).cast("long") == F.col("_id"), "left").drop("_id").mapInArrow(run, documents.schema)

@@ -135,6 +135,15 @@ def train(texts: DataFrame, text: str = "text", label: str = "toxic") -> tuple[n
     return scale != 0, weights, bias
 
 
+def _likelihoods(column: pa.Array, model: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    useful, weights, bias = model
+    scores = np.full(len(column), bias)
+    for row, offsets, data in slices(column):
+        place, gram = features(offsets, data, useful)
+        scores[row : row + len(offsets) - 1] += np.bincount(place, weights[gram], len(offsets) - 1)
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+
+
 def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``score``, the likelihood from 0 to 1 that the whole text is toxic.
 
@@ -143,14 +152,22 @@ def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float], key
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        useful, weights, bias = shared.value
         for batch in batches:
-            scores = np.full(batch.num_rows, bias)
-            for row, offsets, data in slices(batch.column(1)):
-                place, gram = features(offsets, data, useful)
-                scores[row : row + len(offsets) - 1] += np.bincount(place, weights[gram], len(offsets) - 1)
-            likely = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(likely)], names=[key, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_likelihoods(batch.column(1), shared.value))], names=[key, "score"])
 
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(F.col(key), F.col(text).cast("string")).mapInArrow(run, f"`{key}` {kind}, score double")
+
+
+def without_toxic(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The rows of ``documents`` whose text scores below ``threshold``, with all their columns.
+
+    Rows are judged where they are read, so nothing is shuffled.
+    """
+    shared, place = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_likelihoods(batch.column(place), shared.value) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)

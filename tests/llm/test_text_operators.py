@@ -139,6 +139,8 @@ def test_toxicity_on_held_out_texts(spark, empty):
     flagged, wanted = {k for k in range(200, 300) if scores[k] >= 0.7}, {k for k in range(200, 300) if k % 3 == 0}
     assert flagged <= wanted and len(flagged) >= 0.9 * len(wanted)
     assert 0 <= scores[300] < 0.7
+    kept = toxicity.without_toxic(table, toxicity.train(table.where("doc_id < 200")))
+    assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {k for k, x in scores.items() if x < 0.7}
     assert {r.score for r in toxicity.score(table, toxicity.train(table.where("false"))).collect()} == {0.5}
 
 
