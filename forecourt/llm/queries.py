@@ -64,7 +64,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its toxicity and the decision at 0.7; a third of the labels is held out."""
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(documents.where(_remainder(3) != 1).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(documents.where(_remainder(3) != 1).select("doc_id", "text").join(labels.hint("merge"), "doc_id"))
     return toxicity.score(documents, model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
     )
