@@ -126,6 +126,13 @@ def brand_station_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     return R.approximate_station_counts(_staged(spark, folder))
 
 
+def _daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The kept prices and retailer per site and day.  Attributes decide ties only
+    among rows equal in all of these columns, so they are not read."""
+    staged = _staged(spark, folder)
+    return H.latest_snapshot(staged.select("site_id", "retailer_brand", "extraction_date", "loaded_at_utc", *H.STAGED_PRICES))
+
+
 # --- averages ---------------------------------------------------------------------
 
 
@@ -138,8 +145,7 @@ def daily_brand_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_brand_averages_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily averages counting each site once per day (its last loaded row)."""
-    snapshot = H.latest_snapshot(_staged(spark, folder))
-    return M.daily_brand_averages(snapshot)
+    return M.daily_brand_averages(_daily_prices(spark, folder))
 
 
 def stale_current_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +162,7 @@ def station_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest, highest and median E10 and B7 price per day and retailer."""
-    return M.brand_price_spread(H.latest_snapshot(_staged(spark, folder)))
+    return M.brand_price_spread(_daily_prices(spark, folder))
 
 
 # --- stations -----------------------------------------------------------------------
@@ -198,8 +204,8 @@ def price_change_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_price_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and retailer: observed sites, sites whose prices changed and sites seen first."""
-    snapshot = H.latest_snapshot(_staged(spark, folder))
-    flags = H.change_flags(snapshot.select("site_id", "retailer_brand", "extraction_date", *H.STAGED_PRICES))
+    prices = _daily_prices(spark, folder)
+    flags = H.change_flags(prices.select("site_id", "retailer_brand", "extraction_date", *H.STAGED_PRICES))
     return M.brand_price_change_counts(flags)
 
 
