@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.packed import pack, packed_schema, unpack
 from forecourt.llm.shared import buckets, stored
-from forecourt.llm.text_arrays import BYTE_CODES, prefix_hashes, slices, span_hashes
+from forecourt.llm.text_arrays import BYTE_CODES, prefix_hashes, slices, small_batches, span_hashes
 
 WINDOW, GRAM = 100, 32
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _RECORDS, _SLICE = 1 << 18, 1 << 18
 _FIELDS = {"anchor": np.uint64, "content": np.uint32, "doc": np.int64, "start": np.int32, "strings": np.uint8}
 _SPANS = "doc long, start int, stop int, anchor long"
@@ -199,7 +199,7 @@ def _matched(rows: list) -> pa.RecordBatch:
 
 
 def _cut(batches):
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         anchor, doc, start, piece = [], [], [], []
         for key, text, found in zip(*batch.columns, strict=True):
             text, key = text.as_py(), key.as_py()
@@ -240,7 +240,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def _remove(batches):
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         kept, removed, runs = [], [], []
         for text, starts, stops in zip(*batch.columns[1:], strict=True):
             text = text.as_py()

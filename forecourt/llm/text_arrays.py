@@ -9,7 +9,7 @@ share a hash with a probability of about 5e-20 a pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +89,14 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         row = stop
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``SLICE_BYTES`` of text in ``column`` each, so that
+    what is made from a batch stays small as well."""
+    for batch in batches:
+        for row, offsets, _ in slices(batch.column(column)):
+            yield batch.slice(row, len(offsets) - 1)
+
+
 def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's hash and the number of its text, in reading order."""
     if len(data) == 0:
