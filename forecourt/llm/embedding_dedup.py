@@ -1,18 +1,21 @@
-"""Near-duplicate vectors by NN-descent.
-
-Each vector keeps a short list of its nearest neighbours.  The lists start from random
-hyperplane cells and improve by local joins: the neighbours of one vector, in either
-direction, are compared with each other, and better ones enter the lists.  After each
-round the recall is measured by comparing some vectors with all others; rounds go on
-until it is high enough and links stop coming.
-
-A list full of links may be too short.  Such saturated vectors have their lists
-enlarged to their whole connected group, which is compared in blocks.  Only links at
-the threshold or above are kept; cosines are computed in double precision.
+"""Near-duplicate vectors: every link at the threshold, whatever the size of its group.
+
+Vectors with equal components are merged first.  The vectors of one label are compared
+with each other in blocks while they are few.  Labels with more are dealt to cells by
+random hyperplanes, once for each of several trees, and compared within cells.  Two
+vectors at the threshold share a cell of one tree with a known chance, which falls with
+the number of planes; there are so many trees that the pair misses all of them with a
+chance of at most ``MISSED``, at any size and for any data.
+
+A cell returns which of its vectors hang together, not its links, so a large group
+stays as small as its vectors.  Links are counted afterwards, within whole groups, to
+which all links belong.  Cosines are computed in double precision.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,127 +24,124 @@ from pyspark.sql import functions as F
 from forecourt.llm.components import components
 from forecourt.llm.shared import stored
 
-NEIGHBOURS = 10
-TREES = 4
-CELL = 256
-BLOCK = 1024
-AUDITED = 256
-LEAST_RECALL = 0.98
-MOST_ROUNDS = 6
-_EDGES = "id long, other long, cosine double"
-
-
-def _unit(batches):
-    for batch in batches:
-        found = []
-        for value in batch.column(2):
-            vector = np.array([np.nan if x is None else x for x in value.as_py() or [np.nan]], dtype=np.float64)
-            largest = np.abs(vector).max() if len(vector) else 0.0
-            if np.isfinite(largest) and largest > 0:
-                vector = vector / largest
-                found.append((vector / np.sqrt(vector @ vector)).tobytes())
-            else:
-                found.append(None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["id", "label", "v"])
-
-
-def _cells(depth: int):
+BLOCK = 4096
+MISSED = 1e-4
+MOST_PLANES = 40
+_ROWS = 512
+
+
+@lru_cache(maxsize=None)
+def planes_and_trees(doublings: int, threshold: float) -> tuple[int, int]:
+    """The numbers of planes and trees that copy the vectors of a label the least, for up
+    to ``2 ** doublings`` of them.  Without planes, all pairs are compared."""
+    same_side = 1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi
+    best = (2.0**doublings / BLOCK, 0, 1)
+    for planes in range(1, MOST_PLANES + 1):
+        meet = same_side**planes
+        trees = 1 if meet >= 1 else int(np.ceil(np.log(MISSED) / np.log1p(-meet)))
+        best = min(best, (trees * max(1.0, 2.0 ** (doublings - planes) / BLOCK), planes, trees))
+    return best[1:]
+
+
+def _packed(kind: str):
     def run(batches):
         for batch in batches:
-            ids, cells = [], []
-            for key, label, v in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                vector = np.frombuffer(v)
-                for tree in range(TREES):
-                    planes = np.random.default_rng([tree, len(vector)]).standard_normal((40, len(vector)))[:depth]
-                    ids.append(key)
-                    cells.append(f"{label}/{len(vector)}/{tree}/" + "".join("01"[int(x)] for x in planes @ vector > 0))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(cells, pa.string())], names=["id", "cell"])
+            found = []
+            for value in batch.column(2):
+                vector = np.array([np.nan if x is None else x for x in value.as_py() or [np.nan]], dtype=kind)
+                found.append(vector.tobytes() if np.isfinite(vector).all() and vector.any() else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["id", "label", "v"])
 
     return run
 
 
-def _matrix(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
+def _unit(values: list[bytes], kind: str) -> np.ndarray:
+    """The vectors as rows of length one."""
+    rows = np.frombuffer(b"".join(values), kind).reshape(len(values), -1).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
-def _local_join(table: pa.Table) -> pa.Table:
-    """The nearest of a group's vectors to each of them."""
-    ids, vectors = table["id"].to_numpy(), _matrix(table["v"])
-    ids, first = np.unique(ids, return_index=True)
-    cosine = vectors[first] @ vectors[first].T
-    np.fill_diagonal(cosine, -2)
-    k = min(NEIGHBOURS, len(ids) - 1)
-    if k < 1:
-        return pa.table({"id": ids[:0], "other": ids[:0], "cosine": np.zeros(0)})
-    best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    row = np.repeat(np.arange(len(ids)), k)
-    return pa.table({"id": ids[row], "other": ids[best.ravel()], "cosine": cosine[row, best.ravel()]})
+def _cells(threshold: float, kind: str):
+    """Each vector's cell in every tree of its label."""
 
+    def run(batches):
+        for batch in batches:
+            ids, labels, values, sizes = (c.to_pylist() for c in batch.columns)
+            alike: dict = {}
+            for row, (v, n) in enumerate(zip(values, sizes, strict=True)):
+                alike.setdefault((len(v), (n - 1).bit_length()), []).append(row)
+            for (size, doublings), rows in alike.items():
+                planes, trees = planes_and_trees(doublings, threshold)
+                unit = _unit([values[r] for r in rows], kind)
+                for tree in range(trees):
+                    sides = unit @ np.random.default_rng([tree, unit.shape[1]]).standard_normal((unit.shape[1], planes)) > 0
+                    cells = sides @ (1 << np.arange(planes, dtype=np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([f"{size}/{tree}/{cell}/{labels[r]}" for r, cell in zip(rows, cells.tolist(), strict=True)], pa.string()),
+                            pa.array([ids[r] for r in rows], pa.int64()), pa.array([values[r] for r in rows], pa.binary()),
+                        ],
+                        names=["cell", "id", "v"],
+                    )
 
-def _in_groups(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Local joins within each ``cell`` of ``members``; large cells are split at random."""
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("id", "cell"), F.coalesce("parts", F.lit(1)))
+    return run
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` with ``a``, ``b`` and ``block``: every two blocks of a ``cell`` meet once, and
+    each block meets itself."""
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = members.join(sizes, "cell", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     return (
-        members.join(sizes, "cell", "left").select("id", "cell", part.alias("part")).join(vectors.select("id", "v"), "id")
-        .groupBy("cell", "part").applyInArrow(_local_join, _EDGES)
+        dealt.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("a", F.least("block", "with")).withColumn("b", F.greatest("block", "with")).drop("blocks", "with")
     )
 
 
-def _nearest(edges: DataFrame) -> DataFrame:
-    """The best ``NEIGHBOURS`` distinct entries of each list."""
-    ordered = F.array_sort(F.collect_set(F.struct((-F.col("cosine")).alias("far"), "other")))
-    best = edges.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).groupBy("id").agg(F.slice(ordered, 1, NEIGHBOURS).alias("near"))
-    return best.select("id", F.inline("near")).select("id", "other", (-F.col("far")).alias("cosine"))
+def _links(table: pa.Table, threshold: float, kind: str):
+    """The links between a pair's two blocks, or within its one block: slabs of rows of the
+    first, with the places of both sides."""
+    block, unit = table["block"].to_numpy(), _unit(table["v"].to_pylist(), kind)
+    left, right = np.flatnonzero(block == table["a"][0].as_py()), np.flatnonzero(block == table["b"][0].as_py())
+    for at in range(0, len(left), _ROWS):
+        rows = left[at : at + _ROWS]
+        yield rows, right, (unit[rows] @ unit[right].T >= threshold) & (rows[:, None] != right[None, :])
 
 
-def _compare(threshold: float):
-    """Compares one block of vectors, those asked about, with another; counts the links of each."""
+def _joined(threshold: float, kind: str):
+    """For each vector with a link, the first vector of those it hangs together with."""
 
     def run(table: pa.Table) -> pa.Table:
-        asked = np.array(table["asked"].to_pylist(), bool)
-        ids, vectors = table["id"].to_numpy(), _matrix(table["v"])
-        links = (vectors[asked] @ vectors[~asked].T >= threshold) & (ids[asked][:, None] != ids[~asked][None, :])
-        return pa.table({"id": ids[asked], "n": links.sum(axis=1).astype(np.int64)})
+        ids = table["id"].to_numpy()
+        root = np.arange(len(ids))
+        for rows, right, links in _links(table, threshold, kind):
+            for k in np.flatnonzero(links.any(axis=1)):
+                both = np.unique(root[np.append(right[links[k]], rows[k])])
+                if len(both) > 1:
+                    root[np.isin(root, both)] = both[0]
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"id": ids[linked], "other": ids[root[linked]]})
 
     return run
 
 
-def recall(vectors: DataFrame, graph: DataFrame, threshold: float) -> float:
-    """The share of true links of some vectors, chosen by hash, that their lists hold; a
-    list full of links counts as complete, since it is enlarged later."""
-    asked = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).collect()
-    if not asked:
-        return 1.0
-    by_group: dict = {}
-    for r in asked:
-        by_group.setdefault((r.label, len(r.v)), []).append((r.id, r.v))
-    queries = {k: (np.array([i for i, _ in rows]), np.frombuffer(b"".join(v for _, v in rows)).reshape(len(rows), -1)) for k, rows in by_group.items()}
-    shared = vectors.sparkSession.sparkContext.broadcast(queries)
-
-    def run(batches):
-        for batch in batches:
-            found = []
-            for key, label, v in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids, matrix = shared.value.get((label, len(v)), (None, None))
-                if ids is not None:
-                    found += [(int(i), key) for i in ids[matrix @ np.frombuffer(v) >= threshold] if i != key]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["id", "other"])
-
-    true = vectors.select("id", "label", "v").mapInArrow(run, "id long, other long")
-    held = graph.where(F.col("cosine") >= threshold).select("id", "other", F.lit(1).alias("held"))
-    full = held.groupBy("id").count().where(F.col("count") >= NEIGHBOURS).select("id", F.lit(1).alias("full"))
-    n, good = true.join(held, ["id", "other"], "left").join(full, "id", "left").agg(F.count("*"), F.count(F.coalesce("held", "full"))).first()
-    return good / n if n else 1.0
+def _counted(threshold: float, kind: str):
+    """The number of links of each vector, where a merged vector counts as often as it occurs."""
 
+    def run(table: pa.Table) -> pa.Table:
+        ids, group, copies = (table[k].to_numpy() for k in ("id", "component", "copies"))
+        n = np.zeros(len(ids), np.int64)
+        within = table["a"][0].as_py() == table["b"][0].as_py()
+        for rows, right, links in _links(table, threshold, kind):
+            links &= group[rows][:, None] == group[right][None, :]
+            n[rows] += links @ copies[right]
+            if not within:
+                n[right] += copies[rows] @ links
+        return pa.table({"id": ids, "n": n})
 
-def _blocks(groups: DataFrame, saturated: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Pairs of blocks that together compare each saturated vector with its whole group."""
-    members = groups.join(vectors.select("id", "v"), "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    asked = members.join(saturated, "id", "left_semi").select("component", F.col("block").cast("int").alias("a"), every.alias("b"), "id", "v", F.lit(True).alias("asked"))
-    others = members.select("component", every.alias("a"), F.col("block").cast("int").alias("b"), "id", "v", F.lit(False).alias("asked"))
-    return asked.union(others)
+    return run
 
 
 def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", threshold: float = 0.93) -> DataFrame:
@@ -153,35 +153,32 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
     non-finite component, link with nothing, nor do vectors of different lengths.
     ``key`` holds distinct whole numbers; other columns are ignored.
     """
-    chosen = table.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("e"))
-    vectors = stored(chosen.where("label is not null").mapInArrow(_unit, "id long, label string, v binary").where("v is not null"), "unit_vectors")
-    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    depth = int(np.ceil(np.log2(max(1, largest / CELL))))
-    cells = stored(vectors.mapInArrow(_cells(depth), "id long, cell string"), "cells")
-    graph = stored(_nearest(_in_groups(cells, vectors)), "neighbours")
-    before = -1
-    for _ in range(MOST_ROUNDS):
-        links = graph.where(F.col("cosine") >= threshold).count()
-        if links == before or (before >= 0 and recall(vectors, graph, threshold) >= LEAST_RECALL):
-            break
-        before = links
-        around = graph.select("id", F.col("other").alias("cell")).union(graph.select(F.col("other").alias("id"), F.col("id").alias("cell")))
-        around = around.union(vectors.select("id", F.col("id").alias("cell"))).distinct()
-        graph = stored(_nearest(graph.union(_in_groups(around, vectors))), "neighbours")
-
-    found = graph.where(F.col("cosine") >= threshold).select("id", "other")
-    groups = stored(components(found, "id", "other").withColumnRenamed("node", "id"), "groups")
-    saturated = found.groupBy("id").count().where(F.col("count") >= NEIGHBOURS).select("id")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    full = groups.join(saturated, "id").select("component").distinct()
-    enlarged = (
-        _blocks(groups.join(full, "component").join(sizes, "component"), saturated, vectors)
-        .groupBy("component", "a", "b").applyInArrow(_compare(threshold), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    single = table.schema[vector].dataType.simpleString() == "array<float>"
+    kind, element = ("f4", "float") if single else ("f8", "double")
+    chosen = table.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast(f"array<{element}>").alias("e"))
+    vectors = stored(chosen.where("label is not null").mapInArrow(_packed(kind), "id long, label string, v binary").where("v is not null"), "vectors")
+    merged = stored(vectors.groupBy("label", "v").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct_vectors")
+    sizes = merged.groupBy("label").agg(F.count("*").alias("size"))
+    cells = merged.join(sizes, "label").select(F.col("first").alias("id"), "label", "v", "size").mapInArrow(_cells(threshold, kind), "cell string, id long, v binary")
+    joined = _block_pairs(cells).groupBy("cell", "a", "b").applyInArrow(_joined(threshold, kind), "id long, other long")
+    groups = stored(components(joined, "id", "other").withColumnRenamed("node", "id"), "groups")
+
+    # Small groups share cells, so that there are not as many cells as groups.
+    members = groups.join(merged.select(F.col("first").alias("id"), "v", "copies"), "id")
+    large = groups.groupBy("component").count().where(F.col("count") > BLOCK // 4).select("component", F.lit(True).alias("large"))
+    shared = F.pmod(F.xxhash64("component"), F.lit(groups.count() // (BLOCK // 4) + 1))
+    cell = F.when(F.col("large"), F.concat(F.lit("group/"), "component")).otherwise(F.concat_ws("/", F.length("v"), shared))
+    counts = (
+        _block_pairs(members.join(large, "component", "left").select(cell.alias("cell"), "id", "component", "copies", "v"))
+        .groupBy("cell", "a", "b").applyInArrow(_counted(threshold, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    )
+    known = (
+        merged.select("label", "v", F.col("first").alias("id"), "copies").join(counts, "id", "left").join(groups, "id", "left")
+        .select("label", "v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
     )
-    either = found.union(found.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
-    counts = either.groupBy("id").agg(F.count("*").alias("listed")).join(enlarged, "id", "left").select("id", F.coalesce("n", "listed").alias("n"))
+    found = vectors.join(known, ["label", "v"]).select("id", "n", "component")
     group = F.coalesce("component", "id")
     return (
-        chosen.select("id").join(counts, "id", "left").join(groups, "id", "left")
+        chosen.select("id").join(found, "id", "left")
         .select(F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), group.alias("component_id"), (F.col("id") == group).alias("kept"))
     )

@@ -166,3 +166,10 @@ def test_similar_vectors(spark):
     assert [found[k].n_links for k in range(90)] == (links.sum(axis=1) - 1).tolist()
     assert [found[k].component_id for k in range(90)] == [int(np.flatnonzero(links[k])[0]) for k in range(90)]
     assert all(found[k].n_links == 0 and found[k].kept for k in range(90, 95))
+
+
+def test_links_between_large_sets_of_equal_vectors(spark):
+    sets = [[1.0, 0.0, 0.0], [0.95, math.sqrt(1 - 0.95**2), 0.0]]
+    rows = [(k, sets[k % 2], 1) for k in range(22)] + [(22, [0.0, 0.0, 1.0], 1)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(k, 21, 0) for k in range(22)} | {(22, 0, 22)}
