@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -173,3 +174,18 @@ def test_links_between_large_sets_of_equal_vectors(spark):
     rows = [(k, sets[k % 2], 1) for k in range(22)] + [(22, [0.0, 0.0, 1.0], 1)]
     found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(k, 21, 0) for k in range(22)} | {(22, 0, 22)}
+
+
+def test_lone_pairs_of_a_large_label_share_a_cell():
+    first = RANDOM.normal(size=(500, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = RANDOM.normal(size=(500, 32))
+    aside -= np.sum(aside * first, axis=1, keepdims=True) * first
+    second = 0.93 * first + math.sqrt(1 - 0.93**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    values = [v.tobytes() for v in np.concatenate([first, second])]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "label": ["x"] * 1000, "v": values, "size": [10_000_000] * 1000})
+    cells = {}
+    for found in embedding_dedup._cells(0.93, "f8")([batch]):
+        for cell, k in zip(found["cell"].to_pylist(), found["id"].to_pylist(), strict=True):
+            cells.setdefault(k, set()).add(cell)
+    assert all(cells[k] & cells[k + 500] for k in range(500))
