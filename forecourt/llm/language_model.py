@@ -1,18 +1,20 @@
-"""Scores texts with an n-gram language model run as a weighted backoff automaton.
-
-Every word of the training texts is counted.  The n-grams that make up at least
-``SHARE`` of the corpus, at most ``1 / SHARE`` of each length, become states and arcs.
-A state without an arc for the next word falls back to the state of its longest
-suffix and pays that state's backoff weight, so one pass from left to right gives the
-text's log-probability.
-
-Words too rare for the automaton have the probability of their own count.  Those
-counts are many, so they stay in the table: the rare words of all documents are sent
-to their counts, and sums per document come back.
+"""Scores texts with an n-gram language model that backs off to shorter contexts.
+
+Every word of the training texts counts, and every longer n-gram that occurs at least
+``LEAST`` times, however large the corpus.  A word without a known n-gram in its context
+has its probability in the context's longest suffix, times the context's backoff weight.
+
+The model is one table with a value for each n-gram: how much its presence changes a
+text's log-probability against what its parts alone give.  A text's score is the sum
+over its n-grams, so texts never need the model as a whole: their n-grams are sent to
+the table's partitions and sums per document come back.  The values of very common
+n-grams are also sent to where the texts are read, which gives the same sums and keeps
+any partition from being asked for them by all texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +26,16 @@ from forecourt.llm.packed import pack, packed_schema, unpack
 from forecourt.llm.shared import buckets, stored
 from forecourt.llm.text_arrays import mix, random_values, slices, words
 
-SHARE = 2e-5
+COMMON = 2e-5
+LEAST = 2
 ORDER = 3
 DISCOUNT = 0.5
 ADDED = 0.1
-END = random_values(1, 9)[0]
+END, _JOIN = random_values(1, 9)[0], random_values(1, 10)[0] | np.uint64(1)
 _RECORDS = 1 << 20
+_COUNTED = {"context": np.uint64, "suffix": np.uint64, "times": np.int32}
+_VALUES = {"gram": np.uint64, "value": np.float64, "base": np.float64}
+_SUMS = {"id": np.int64, "known": np.int32, "value": np.float64, "base": np.float64}
 
 
 def tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +45,23 @@ def tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(found, ends, END), np.insert(text, ends, np.arange(len(offsets) - 1))
 
 
-def _number(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram from those of it without its last and without its first word."""
+    return mix(context * _JOIN + suffix)
+
+
+def ngrams(word: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from one to ``ORDER``: all n-grams, their contexts, suffixes and text numbers."""
+    yield word, np.zeros_like(word), word, text
+    gram = word
+    for n in range(2, ORDER + 1):
+        context, suffix = gram[:-1], gram[1:]
+        gram = joined(context, suffix)
+        inside = text[: len(gram)] == text[n - 1 :]
+        yield gram[inside], context[inside], suffix[inside], text[: len(gram)][inside]
+
+
+def _place(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Each value's place in the sorted ``table``, or -1."""
     if len(table) == 0:
         return np.full(len(values), -1)
@@ -47,37 +69,13 @@ def _number(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.where(table[place] == values, place, -1)
 
 
-def _grams(found: np.ndarray, text: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
-    """The keys of all n-grams one word longer than the last table's, made of known n-grams."""
-    if not tables:
-        return found
-    word = _number(found, tables[0])
-    left, right = word, word
-    for n, table in enumerate(tables[1:], 2):
-        left = _longer(left, word, text, len(tables[0]), n)
-        left = np.where(left >= 0, _number(left.astype(np.uint64), table), -1)
-        right = left
-    n = len(tables) + 1
-    key = _longer(left, word, text, len(tables[0]), n)
-    key[1:][right[1:] < 0] = -1
-    return key[key >= 0].astype(np.uint64)
-
-
-def _longer(gram: np.ndarray, word: np.ndarray, text: np.ndarray, size: int, n: int) -> np.ndarray:
-    """Joins the n-gram that ends before each word with that word; -1 where there is none."""
-    key = np.full(len(word), -1, np.int64)
-    good = (gram[:-1] >= 0) & (word[1:] >= 0) & (text[1:] == text[:-1])
-    key[1:][good] = gram[:-1][good] * size + word[1:][good]
-    return key
-
-
-def _count(count: int, shared):
+def _count(count: int, n: int):
     def run(batches):
         held, size = [], 0
         for batch in batches:
             for _, offsets, data in slices(batch.column(0)):
-                held.append(_grams(*tokens(offsets, data), shared.value))
-                size += len(held[-1])
+                held.append(list(ngrams(*tokens(offsets, data)))[n - 1][:3])
+                size += len(held[-1][0])
                 if size >= _RECORDS:
                     yield from _packed(held, count)
                     held, size = [], 0
@@ -86,104 +84,59 @@ def _count(count: int, shared):
     return run
 
 
-def _packed(held: list[np.ndarray], count: int):
+def _packed(held: list, count: int):
     if held:
-        key, times = np.unique(np.concatenate(held), return_counts=True)
-        yield from pack(mix(key), count, {"gram": key, "times": times.astype(np.int32)})
+        gram, context, suffix = map(np.concatenate, zip(*held, strict=True))
+        gram, first, times = np.unique(gram, return_index=True, return_counts=True)
+        yield from pack(gram, count, {"context": context[first], "suffix": suffix[first], "times": times.astype(np.int32)})
 
 
-def _added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    part = unpack(table, {"gram": np.uint64, "times": np.int32})
-    key, place = np.unique(part["gram"], return_inverse=True)
-    return key, np.bincount(place, part["times"], len(key)).astype(np.int64)
+def _total(n: int):
+    """The n-grams of a bucket with their counts; longer ones only from ``LEAST`` times."""
 
+    def run(table: pa.Table) -> pa.Table:
+        part = unpack(table, _COUNTED)
+        gram = part["suffix"] if n == 1 else joined(part["context"], part["suffix"])
+        gram, first, place = np.unique(gram, return_index=True, return_inverse=True)
+        times = np.bincount(place, part["times"], len(gram)).astype(np.int64)
+        kept = times >= (1 if n == 1 else LEAST)
+        columns = {"gram": gram, "context": part["context"][first], "suffix": part["suffix"][first]}
+        return pa.table({k: v[kept].view(np.int64) for k, v in columns.items()} | {"times": times[kept]})
 
-def _total(table: pa.Table) -> pa.Table:
-    key, times = _added(table)
-    return pa.table(
-        {"bucket": table["bucket"][:1], "grams": [key.tobytes()], "times": [times.tobytes()], "n": [int(times.sum())], "distinct": [len(key)]},
-        schema=pa.schema([("bucket", pa.int32()), ("grams", pa.binary()), ("times", pa.binary()), ("n", pa.int64()), ("distinct", pa.int64())]),
-    )
+    return run
 
 
-def _common(least: float):
+def _packed_values(count: int):
     def run(batches):
+        held, size = [], 0
         for batch in batches:
-            for grams, times in zip(batch.column(0), batch.column(1), strict=True):
-                key, count = np.frombuffer(grams.as_py(), np.uint64), np.frombuffer(times.as_py(), np.int64)
-                kept = count >= least
-                yield pa.RecordBatch.from_arrays([pa.array(key[kept].view(np.int64)), pa.array(count[kept])], names=["gram", "times"])
+            held.append(batch)
+            size += len(batch)
+            if size >= _RECORDS:
+                yield from _values(held, count)
+                held, size = [], 0
+        yield from _values(held, count)
 
     return run
 
 
-class Automaton:
-    """States for contexts, arcs for words, and a fallback with its weight for each state.
-
-    ``tables[k]`` holds the sorted keys of the known n-grams of ``k + 1`` words and
-    ``counts[k]`` their counts; ``total`` is the number that word counts are divided by.
-    """
-
-    def __init__(self, tables: list[np.ndarray], counts: list[np.ndarray], total: float):
-        self.words, size = tables[0], len(tables[0])
-        self.size = max(size, 1)
-        first = np.cumsum([1, *(len(t) for t in tables)])  # state 0 is the empty context
-        share = [(counts[0] + ADDED) / total]
-        suffix = [np.zeros(size, np.int64)]
-        back = [np.zeros(1)]
-        for k in range(1, len(tables)):
-            key = tables[k].astype(np.int64)
-            context, word = key // size, key % size
-            if k == 1:
-                shorter = word
-            else:  # the n-gram without its first word
-                last = tables[k - 1].astype(np.int64)[context] % size
-                shorter = _number((last * size + word).astype(np.uint64), tables[1]) if k == 2 else None
-            own = (counts[k] - DISCOUNT) / counts[k - 1][context]
-            lower = share[k - 1][shorter]
-            n = len(tables[k - 1])
-            back.append(np.log10(np.maximum(1 - np.bincount(context, own, n), 1e-9) / np.maximum(1 - np.bincount(context, lower, n), 1e-9)))
-            share.append(own)
-            suffix.append(first[k - 1] + shorter)
-        back.append(np.zeros(len(tables[-1])))
-        self.back = np.concatenate(back).tolist()
-        self.fail = [0, *np.concatenate(suffix).tolist()]
-        self.weight = np.log10(np.concatenate(share)).tolist()
-        self.arcs = {word: word for word in range(size)}
-        for k in range(1, len(tables)):
-            key = tables[k].astype(np.int64)
-            state = first[k - 1] + key // size
-            self.arcs |= dict(zip((state * size + key % size).tolist(), range(first[k] - 1, first[k + 1] - 1), strict=True))
-        self.escape = [0.0] * len(self.fail)
-        for state in range(1, len(self.fail)):  # fallbacks have smaller numbers
-            self.escape[state] = self.back[state] + self.escape[self.fail[state]]
-
-    def score(self, text: list[int]) -> float:
-        """The log-probability of words given by number; -1 stands for a word that is left to its count."""
-        arcs, back, fail, weight, size = self.arcs, self.back, self.fail, self.weight, self.size
-        state, total = 0, 0.0
-        for word in text:
-            if word < 0:
-                total += self.escape[state]
-                state = 0
-                continue
-            arc = arcs.get(state * size + word)
-            while arc is None:
-                total += back[state]
-                state = fail[state]
-                arc = arcs.get(state * size + word)
-            total += weight[arc]
-            state = arc + 1
-        return total
+def _values(held: list, count: int):
+    if held:
+        table = pa.Table.from_batches(held)
+        columns = {k: table[k].to_numpy().astype(kind if kind != np.uint64 else np.int64).view(kind) for k, kind in _VALUES.items()}
+        yield from pack(columns["gram"], count, columns)
 
 
 @dataclass
 class Model:
-    counts: DataFrame
+    """``values`` has the packed values of all n-grams; ``common`` those of the very common
+    ones: sorted n-grams, their values, and their words' own log-probabilities."""
+
+    values: DataFrame
+    common: tuple[np.ndarray, np.ndarray, np.ndarray]
+    count: int
     n: int
     distinct: int
-    automaton: Automaton
-    common: np.ndarray
 
     @property
     def total(self) -> float:
@@ -191,113 +144,130 @@ class Model:
 
 
 def train(texts: DataFrame, text: str = "text") -> Model:
-    """Counts all n-grams of all ``texts`` and builds the automaton; null is the empty text."""
-    spark = texts.sparkSession
-    count, texts = buckets(spark), texts.select(F.col(text).cast("string"))
-    tables: list[np.ndarray] = []
-    times: list[np.ndarray] = []
-    words_table, n = None, 0
-    for _ in range(ORDER):
-        found = texts.mapInArrow(_count(count, spark.sparkContext.broadcast(tables)), packed_schema(["gram", "times"]))
-        found = found.groupBy("bucket").applyInArrow(_total, "bucket int, grams binary, times binary, n long, distinct long")
-        if words_table is None:
-            words_table = found = stored(found, "word_counts")
-            n, distinct = found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-        kept = found.select("grams", "times").mapInArrow(_common(max(2, SHARE * n)), "gram long, times long").toArrow()
-        key, seen = kept["gram"].to_numpy().view(np.uint64), kept["times"].to_numpy()
-        if len(key) == 0 and tables:
-            break
-        order = np.argsort(key)
-        tables, times = [*tables, key[order]], [*times, seen[order]]
-    return Model(words_table, n, distinct, Automaton(tables, times, n + ADDED * (distinct + 1)), times[0])
-
-
-def _traverse(shared):
+    """Counts all n-grams of all ``texts`` and weighs them; null is the empty text."""
+    count, texts = buckets(texts.sparkSession), texts.select(F.col(text).cast("string"))
+    grams = [
+        stored(
+            texts.mapInArrow(_count(count, n), packed_schema(list(_COUNTED)))
+            .groupBy("bucket").applyInArrow(_total(n), "gram long, context long, suffix long, times long"),
+            f"grams_{n}",
+        )
+        for n in range(1, ORDER + 1)
+    ]
+    n, distinct = grams[0].agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    total = n + ADDED * (distinct + 1)
+
+    # A known n-gram's context and suffix occur at least as often, so they are known too.
+    shares = [grams[0].select("gram", "times", ((F.col("times") + ADDED) / total).alias("own"))]
+    values = []
+    for longer in grams[1:]:
+        lower = shares[-1]
+        context = lower.select(F.col("gram").alias("context"), F.col("times").alias("context_times"))
+        suffix = lower.select(F.col("gram").alias("suffix"), F.col("own").alias("lower"))
+        own = (F.col("times") - DISCOUNT) / F.col("context_times")
+        share = stored(longer.join(context, "context").join(suffix, "suffix").select("gram", "context", "times", own.alias("own"), "lower"), "shares")
+        left = [F.greatest(1 - F.sum(k), F.lit(1e-9)) for k in ("own", "lower")]
+        back = stored(share.groupBy("context").agg(F.log10(left[0] / left[1]).alias("back")), "backoff")
+        gain = F.log10(F.col("own") / F.col("lower")) - F.col("back")
+        values += [
+            share.join(back, "context").select("gram", "times", gain.alias("value"), F.lit(0.0).alias("base")),
+            lower.join(back, F.col("gram") == F.col("context")).select("gram", "times", F.col("back").alias("value"), F.lit(0.0).alias("base")),
+        ]
+        shares.append(share.select("gram", "times", "own"))
+    table = shares[0].select("gram", "times", F.log10("own").alias("value"), F.log10("own").alias("base"))
+    for more in values:
+        table = table.union(more)
+    table = stored(table.groupBy("gram").agg(F.max("times").alias("times"), F.sum("value").alias("value"), F.sum("base").alias("base")), "values")
+    top = table.where(F.col("times") >= max(LEAST, COMMON * n)).select("gram", "value", "base").toArrow()
+    gram = top["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(gram)
+    packed = stored(table.select("gram", "value", "base").mapInArrow(_packed_values(count), packed_schema(list(_VALUES))), "packed_values")
+    return Model(packed, (gram[order], top["value"].to_numpy()[order], top["base"].to_numpy()[order]), count, n, distinct)
+
+
+def _common_sums(shared):
+    """Each text's number of tokens, and its sums over very common n-grams."""
+
     def run(batches):
-        automaton, common = shared.value
-        logs = np.log10(common + ADDED)
+        known, value, base = shared.value
         for batch in batches:
-            found = []
-            for _, offsets, data in slices(batch.column(1)):
-                token, text = tokens(offsets, data)
-                word, rows = _number(token, automaton.words), len(offsets) - 1
-                known = word >= 0
-                n, inside = np.bincount(text, minlength=rows), np.bincount(text[known], minlength=rows)
-                base = np.bincount(text[known], logs[word[known]], rows)
-                bounds, numbers = np.cumsum([0, *n]), word.tolist()
-                scores = [automaton.score(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                found.append((n, inside, base, np.array(scores)))
-            n, inside, base, scores = map(np.concatenate, zip(*found, strict=True)) if found else [np.zeros(0)] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n.astype(np.int64)), pa.array(inside.astype(np.int64)), pa.array(base), pa.array(scores)],
-                names=["id", "n_tokens", "common", "base", "walk"],
-            )
+            sums = np.zeros((4, len(batch)))
+            for row, offsets, data in slices(batch.column(1)):
+                word, text = tokens(offsets, data)
+                rows = len(offsets) - 1
+                sums[0, row : row + rows] = np.bincount(text, minlength=rows)
+                for gram, _, _, text in ngrams(word, text):
+                    place = _place(gram, known)
+                    text, place = text[place >= 0], place[place >= 0]
+                    for k, weights in enumerate((base[place] < 0, value[place], base[place]), 1):
+                        sums[k, row : row + rows] += np.bincount(text, weights, rows)
+            columns = [pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_tokens", "common", "common_value", "common_base"])
 
     return run
 
 
-def _rare(count: int, shared):
+def _others(count: int, shared):
+    """The n-grams of each text that are not very common."""
+
     def run(batches):
         for batch in batches:
-            keys, held = batch.column(0).to_numpy(zero_copy_only=False), []
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
             for row, offsets, data in slices(batch.column(1)):
-                token, text = tokens(offsets, data)
-                rare = _number(token, shared.value) < 0
-                held.append((token[rare], keys[row + text[rare]]))
-            if held:
-                token, key = map(np.concatenate, zip(*held, strict=True))
-                yield from pack(mix(token), count, {"word": token, "id": key})
+                held = [(gram[rest], keys[row + text[rest]]) for gram, _, _, text in ngrams(*tokens(offsets, data)) for rest in [_place(gram, shared.value) < 0]]
+                gram, key = map(np.concatenate, zip(*held, strict=True))
+                yield from pack(gram, count, {"gram": gram, "id": key})
 
     return run
 
 
 def _look_up(count: int):
     def run(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        part = unpack(wanted, {"word": np.uint64, "id": np.int64})
-        times = np.zeros(len(part["word"]), np.int64)
-        for grams, seen in zip(known["grams"].to_pylist(), known["times"].to_pylist(), strict=True):
-            place = _number(part["word"], np.frombuffer(grams, np.uint64))
-            times[place >= 0] = np.frombuffer(seen, np.int64)[place[place >= 0]]
-        key, place = np.unique(part["id"], return_inverse=True)
+        part, table = unpack(wanted, {"gram": np.uint64, "id": np.int64}), unpack(known, _VALUES)
+        order = np.argsort(table["gram"])
+        place = _place(part["gram"], table["gram"][order])
+        key, place = part["id"][place >= 0], order[place[place >= 0]]
+        key, row = np.unique(key, return_inverse=True)
+        value, base = table["value"][place], table["base"][place]
         columns = {
-            "id": key, "known": np.bincount(place, times > 0, len(key)).astype(np.int32),
-            "logs": np.bincount(place, np.log10(times + ADDED), len(key)),
+            "id": key, "known": np.bincount(row, base < 0, len(key)).astype(np.int32),
+            "value": np.bincount(row, value, len(key)), "base": np.bincount(row, base, len(key)),
         }
         rows = list(pack(mix(key.view(np.uint64)), count, columns))
-        kinds = pa.schema([("bucket", pa.int32()), ("id", pa.binary()), ("known", pa.binary()), ("logs", pa.binary())])
+        kinds = pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in _SUMS)])
         return pa.Table.from_batches(rows, kinds) if rows else kinds.empty_table()
 
     return run
 
 
 def _per_document(table: pa.Table) -> pa.Table:
-    part = unpack(table, {"id": np.int64, "known": np.int32, "logs": np.float64})
-    key, place = np.unique(part["id"], return_inverse=True)
-    return pa.table({"id": key, "known": np.bincount(place, part["known"], len(key)).astype(np.int64), "logs": np.bincount(place, part["logs"], len(key))})
+    part = unpack(table, _SUMS)
+    key, row = np.unique(part["id"], return_inverse=True)
+    sums = {k: np.bincount(row, part[k], len(key)) for k in ("known", "value", "base")}
+    return pa.table({"id": key, "known": sums["known"].astype(np.int64), "value": sums["value"], "base": sums["base"]})
 
 
 def score(documents: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known`` (tokens that the training texts hold), ``base_score``
-    (the log-probability from word counts alone) and ``score`` (from the automaton).
+    (the log-probability from word counts alone) and ``score`` (from the n-gram model).
 
     Logarithms are to base 10.  Null is the empty text, which has the end token alone.
     ``key`` holds distinct whole numbers; other columns are ignored.
     """
-    context = documents.sparkSession.sparkContext
-    count = buckets(documents.sparkSession)
+    context, count = documents.sparkSession.sparkContext, model.count
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("t"))
-    walked = texts.mapInArrow(
-        _traverse(context.broadcast((model.automaton, model.common))), "id long, n_tokens long, common long, base double, walk double"
+    common = texts.mapInArrow(
+        _common_sums(context.broadcast(model.common)), "id long, n_tokens long, common long, common_value double, common_base double"
     )
-    wanted = texts.mapInArrow(_rare(count, context.broadcast(model.automaton.words)), packed_schema(["word", "id"]))
+    wanted = texts.mapInArrow(_others(count, context.broadcast(model.common[0])), packed_schema(["gram", "id"]))
     sums = (
-        wanted.groupBy("bucket").cogroup(model.counts.select("bucket", "grams", "times").groupBy("bucket"))
-        .applyInArrow(_look_up(count), packed_schema(["id", "known", "logs"]))
-        .groupBy("bucket").applyInArrow(_per_document, "id long, known long, logs double")
+        wanted.groupBy("bucket").cogroup(model.values.groupBy("bucket")).applyInArrow(_look_up(count), packed_schema(list(_SUMS)))
+        .groupBy("bucket").applyInArrow(_per_document, "id long, known long, value double, base double")
     )
-    logs, norm = F.coalesce("logs", F.lit(0.0)), F.lit(float(np.log10(model.total)))
-    return walked.join(sums, "id", "left").select(
-        F.col("id").alias(key), "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base") + logs - F.col("n_tokens") * norm).alias("base_score"),
-        (F.col("walk") + logs - (F.col("n_tokens") - F.col("common")) * norm).alias("score"),
+    known = F.col("common") + F.coalesce("known", F.lit(0))
+    unseen = (F.col("n_tokens") - known) * F.lit(float(np.log10(ADDED / model.total)))
+    return common.join(sums, "id", "left").select(
+        F.col("id").alias(key), "n_tokens", known.alias("n_known"),
+        (F.col("common_base") + F.coalesce("base", F.lit(0.0)) + unseen).alias("base_score"),
+        (F.col("common_value") + F.coalesce("value", F.lit(0.0)) + unseen).alias("score"),
     )

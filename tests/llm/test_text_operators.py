@@ -189,3 +189,30 @@ def test_lone_pairs_of_a_large_label_share_a_cell():
         for cell, k in zip(found["cell"].to_pylist(), found["id"].to_pylist(), strict=True):
             cells.setdefault(k, set()).add(cell)
     assert all(cells[k] & cells[k + 500] for k in range(500))
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    texts = [" ".join(f"w{k}" for k in RANDOM.integers(0, 20_000, 5000)) for _ in range(60)]
+    texts[:3] = [f"{t} seldom seen phrase" for t in texts[:3]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lists = [[*t.split(), None] for t in texts]
+    counts = [Counter(tuple(t[k : k + n]) for t in lists for k in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    counts = [counts[0], *({g: c for g, c in found.items() if c >= 2} for found in counts[1:])]
+    total = counts[0].total() + 0.1 * (len(counts[0]) + 1)
+    after = {}
+    for found in counts[1:]:
+        for gram in found:
+            after.setdefault(gram[:-1], []).append(gram)
+
+    def share(gram):
+        if len(gram) == 1:
+            return (counts[0].get(gram, 0) + 0.1) / total
+        if gram in counts[len(gram) - 1]:
+            return (counts[len(gram) - 1][gram] - 0.5) / counts[len(gram) - 2][gram[:-1]]
+        arcs = after.get(gram[:-1], [])
+        return share(gram[1:]) * (1 - sum(map(share, arcs))) / (1 - sum(share(g[1:]) for g in arcs))
+
+    asked = ["seldom seen phrase", "a seldom seen phrase w1 w2", *texts[:2], ""]
+    wanted = [sum(math.log10(share(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))) for t in ([*a.split(), None] for a in asked)]
+    found = language_model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), language_model.train(table))
+    assert [r.score for r in found.orderBy("doc_id").collect()] == pytest.approx(wanted, rel=1e-9)
