@@ -3,9 +3,12 @@
 Fixed rules find e-mail addresses, IP addresses, payment card numbers and phone
 numbers.  These are the seeds.  The words around them are lexical patterns, and
 patterns and the values seen in them form a graph.  Each round, a pattern's score for
-a kind is the share of its distinct values that are believed to be of that kind, and
-good patterns pass belief on to values that no rule knows: other tokens with several
-digits or an at sign.  Values believed at the end are added at all their places.
+a kind compares its distinct values that are believed to be of that kind with those that
+speak against it: values of other kinds, and values also seen in neutral patterns, which
+hold many values and no seed.  Values of which nothing is known don't count.  Good
+patterns pass belief on to values that no rule knows: other tokens with several digits or
+an at sign, and runs of digit groups.  Values believed at the end are added at all their
+places.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ ROUNDS = 3
 LEAST_VALUES = 5
 LEAST_SCORE = 0.8
 LEAST_DIGITS = 5
+MOST_DIGITS = 15
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,6 +34,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_GROUPS = re.compile(r"(?<!\S)\(?[0-9]++(?:[ ().-]{1,3}[0-9]++)++")
+_AFTER = re.compile(r"[.,;:!?\"')\]>]{0,5}(?!\S)")
 _EDGES = ".,;:!?\"'()[]<>"
 _MENTION = "kind int, start int, stop int, value string, patterns array<string>"
 
@@ -81,19 +87,30 @@ def patterns(text: str, start: int, stop: int) -> list[str]:
     return [f"{before[0]} {before[1]} _", f"{before[1]} _ {after}"]
 
 
+def possible(text: str) -> list[tuple[int, int]]:
+    """Start and end of what may be an identifier, in order: single tokens, and runs of digit
+    groups such as spaced phone numbers, whose tokens may also stand for themselves."""
+    found = []
+    for match in _TOKEN.finditer(text):
+        token = match[0].strip(_EDGES)
+        if token and ("@" in token or sum(map(str.isdigit, token)) >= LEAST_DIGITS):
+            start = match.start() + match[0].index(token)
+            found.append((start, start + len(token)))
+    for match in _GROUPS.finditer(text):
+        if " " in match[0] and LEAST_DIGITS <= sum(map(str.isdigit, match[0])) <= MOST_DIGITS and _AFTER.match(text, match.end()):
+            found.append(match.span())
+    return sorted(found)
+
+
 def mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     """Known and possible identifiers with their contexts; a possible one has no kind."""
     found = [{"kind": k, "start": a, "stop": b, "value": text[a:b].lower(), "patterns": patterns(text, a, b)} for a, k, b in base]
-    taken, at = base, 0
-    for match in _TOKEN.finditer(text):
-        token = match[0].strip(_EDGES)
-        if "@" not in token and sum(map(str.isdigit, token)) < LEAST_DIGITS:
-            continue
-        start = match.start() + match[0].index(token)
-        while at < len(taken) and taken[at][2] <= match.start():
+    at = 0
+    for start, stop in possible(text):
+        while at < len(base) and base[at][2] <= start:
             at += 1
-        if token and not any(a < match.end() and match.start() < b for a, _, b in taken[at : at + 8]):
-            found.append({"kind": None, "start": start, "stop": start + len(token), "value": token.lower(), "patterns": patterns(text, start, start + len(token))})
+        if not any(a < stop and start < b for a, _, b in base[at : at + 8]):
+            found.append({"kind": None, "start": start, "stop": stop, "value": text[start:stop].lower(), "patterns": patterns(text, start, stop)})
     return found
 
 
@@ -110,15 +127,20 @@ def believed_values(found: DataFrame) -> DataFrame:
     ``found`` has one row per mention, as ``mentions`` gives them.
     """
     edges = stored(found.select("value", "kind", F.explode("patterns").alias("pattern")).distinct(), "pattern_graph")
-    sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= LEAST_VALUES)
     seeds = edges.where("kind is not null").select("pattern", "value", "kind", F.lit(1.0).alias("belief"))
     open_edges = edges.where("kind is null").select("pattern", "value")
+    neutral = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"), F.count("kind").alias("known")).where((F.col("values") >= LEAST_VALUES) & (F.col("known") == 0))
+    elsewhere = open_edges.join(neutral, "pattern", "left_semi").select("value").distinct()
+    against = stored(open_edges.join(elsewhere, "value", "left_semi").groupBy("pattern").agg(F.count("*").alias("against")), "against")
     believed = None
     for _ in range(ROUNDS):
         held = seeds if believed is None else seeds.union(open_edges.join(believed, "value").select("pattern", "value", "kind", "belief"))
+        sums = held.groupBy("pattern", "kind").agg(F.sum("belief").alias("belief"))
+        every = sums.groupBy("pattern").agg(F.sum("belief").alias("every"))
+        score = F.col("belief") / (F.col("every") + F.coalesce("against", F.lit(0)) + 0.5)
         good = (
-            held.groupBy("pattern", "kind").agg(F.sum("belief").alias("belief")).join(sizes, "pattern")
-            .select("pattern", "kind", (F.col("belief") / (F.col("values") + 0.5)).alias("score")).where(F.col("score") >= LEAST_SCORE)
+            sums.where(F.col("belief") >= LEAST_VALUES).join(every, "pattern").join(against, "pattern", "left")
+            .select("pattern", "kind", score.alias("score")).where(F.col("score") >= LEAST_SCORE)
         )
         believed = stored(
             open_edges.join(good, "pattern").groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("belief")), "believed"

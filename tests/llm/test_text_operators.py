@@ -216,3 +216,13 @@ def test_rare_ngrams_count_in_a_large_corpus(spark):
     wanted = [sum(math.log10(share(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))) for t in ([*a.split(), None] for a in asked)]
     found = language_model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), language_model.train(table))
     assert [r.score for r in found.orderBy("doc_id").collect()] == pytest.approx(wanted, rel=1e-9)
+
+
+def test_many_unknown_numbers_in_a_known_context(spark):
+    # The numbers are made up for the test.
+    known = [f"please call me on +1 (212) 555-01{k} today" for k in range(10, 40)]
+    plain = [f"please call me on {n} today" for n in ["020 7946 0958", "06 12 34 56 78", *(f"21255502{k}" for k in range(10, 20))]]
+    rows = [f"there were {n} rows in it" for n in range(70_000, 70_010)]
+    texts = spark.createDataFrame(list(enumerate([*known, *plain, *rows])), "doc_id long, text string")
+    masked = [r.text for r in personal_data.masked(texts).orderBy("doc_id").collect()]
+    assert masked == ["please call me on <PHONE> today"] * 42 + rows
