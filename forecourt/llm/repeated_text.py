@@ -4,7 +4,7 @@ Every string of ``WINDOW`` bytes is represented by its least gram of ``GRAM`` by
 equal strings always share that anchor, and neighbouring strings mostly share one
 anchor and travel as one segment.  Anchors that occur once need no further look.
 
-Segments with equal bytes are merged before anything else: all but the earliest are
+Segments with equal bytes, by a 64-bit hash, are merged before anything else: all but the earliest are
 repeats as a whole.  Segments that share an anchor but differ are joined in corpus
 order, and their suffixes are sorted.  The nearest smaller positions before and after
 a suffix in that order give its longest previous factor, the longest match that
@@ -29,7 +29,7 @@ from forecourt.llm.text_arrays import BYTE_CODES, prefix_hashes, slices, small_b
 WINDOW, GRAM = 100, 32
 CHUNK_BYTES = 1 << 19
 _RECORDS, _SLICE = 1 << 18, 1 << 18
-_FIELDS = {"anchor": np.uint64, "content": np.uint32, "doc": np.int64, "start": np.int32, "strings": np.uint8}
+_FIELDS = {"anchor": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.int32, "strings": np.uint8}
 _SPANS = "doc long, start int, stop int, anchor long"
 
 
@@ -59,8 +59,8 @@ def segments(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     stops[:-1] = fresh[1:] | ~inside[1:n]
     last = np.flatnonzero(stops & inside[:n])
     text = np.searchsorted(offsets, start, "right") - 1
-    content = span_hashes(total, start, last + WINDOW) >> np.uint64(32)
-    return grams[anchor[start]], content.astype(np.uint32), text, (start - offsets[text]).astype(np.int32), (last - start + 1).astype(np.uint8)
+    content = span_hashes(total, start, last + WINDOW)
+    return grams[anchor[start]], content, text, (start - offsets[text]).astype(np.int32), (last - start + 1).astype(np.uint8)
 
 
 def _anchors(count: int):

@@ -226,3 +226,10 @@ def test_many_unknown_numbers_in_a_known_context(spark):
     texts = spark.createDataFrame(list(enumerate([*known, *plain, *rows])), "doc_id long, text string")
     masked = [r.text for r in personal_data.masked(texts).orderBy("doc_id").collect()]
     assert masked == ["please call me on <PHONE> today"] * 42 + rows
+
+
+def test_differing_passages_around_a_common_one_stay(spark):
+    # Made up so that the upper halves of both texts' hashes are equal.
+    texts = [f"Notice 05933: this passage stands in very many documents, {k:08d} and is followed by other words ea" for k in (56307, 267409)]
+    found = repeated_text.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.kept.decode(), r.n_removed) for r in found.collect()} == {k: (t, 0) for k, t in enumerate(texts)}
