@@ -4,8 +4,9 @@ Features are the distinct byte n-grams of a lower-cased text, hashed to numbers.
 Each is scaled by its naive Bayes log-count ratio: how much more often toxic texts
 hold it than other texts.  The ratios come from all labelled texts; n-grams that are
 rare or tell nothing are left out, which bounds the model whatever the corpus.  The
-logistic weights are then fitted to at most ``FIT_ROWS`` labelled texts, both classes
-weighing the same.
+logistic weights are then fitted to at most ``FIT_ROWS`` distinct labelled texts, both
+classes weighing the same.  Each class has room for half of them, and for what the other
+leaves free, so a rare class is used whole.
 """
 
 from __future__ import annotations
@@ -125,11 +126,16 @@ def train(texts: DataFrame, text: str = "text", label: str = "toxic") -> tuple[n
                 place, gram = features(offsets, data, shared.value)
                 bounds = np.searchsorted(place, np.arange(len(offsets)))
                 rows += [gram[bounds[k] : bounds[k + 1]].astype(np.int32).tobytes() for k in range(len(offsets) - 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["grams", "label"])
-
-    total = sum(sizes.values())
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, FIT_ROWS / max(total, 1))))
-    rows = chosen.mapInArrow(present, "grams binary, label int").limit(2 * FIT_ROWS).toArrow()
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], names=["grams", "label", "hash"])
+
+    hashed = labelled.select("text", "label", F.xxhash64("text").alias("hash"))
+    least = [hashed.where(F.col("label") == k).select("hash").distinct().orderBy("hash").limit(FIT_ROWS).toArrow()["hash"].to_pylist() for k in (0, 1)]
+    chosen = F.lit(False)
+    for k, found in enumerate(least):
+        room = max(FIT_ROWS // 2, FIT_ROWS - len(least[1 - k]))
+        if found:
+            chosen |= (F.col("label") == k) & (F.col("hash") <= found[:room][-1])
+    rows = hashed.where(chosen).mapInArrow(present, "grams binary, label int, hash long").dropDuplicates(["label", "hash"]).toArrow()
     grams = [np.frombuffer(x, np.int32) for x in rows["grams"].to_pylist()]
     weights, bias = fit(grams, rows["label"].to_numpy() == 1, scale)
     return scale != 0, weights, bias

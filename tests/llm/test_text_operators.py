@@ -233,3 +233,12 @@ def test_differing_passages_around_a_common_one_stay(spark):
     texts = [f"Notice 05933: this passage stands in very many documents, {k:08d} and is followed by other words ea" for k in (56307, 267409)]
     found = repeated_text.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: (r.kept.decode(), r.n_removed) for r in found.collect()} == {k: (t, 0) for k, t in enumerate(texts)}
+
+
+def test_rare_toxic_texts_are_all_fitted(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 60)
+    monkeypatch.setattr(toxicity, "fit", lambda rows, toxic, ratio: fitted.append(toxic) or (np.zeros(len(ratio), np.float32), 0.0))
+    texts = [" ".join(RANDOM.choice(WORDS, 20)) for k in range(2000)] + [LONG] * 500
+    toxicity.train(spark.createDataFrame([(k, t, int(k < 8)) for k, t in enumerate(texts)], "doc_id long, text string, toxic int"))
+    assert (len(fitted[0]), fitted[0].sum()) == (60, 8)
