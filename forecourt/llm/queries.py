@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import (
-    byte_bpe, decontamination, embedding_dedup, language_model, licenses, minhash_dedup, personal_data, repeated_text, token_counts, toxicity,
+    alignment, byte_bpe, decontamination, embedding_dedup, language_model, licenses, minhash_dedup, packing, personal_data, repeated_text, token_counts,
+    toxicity, whitening,
 )
+from forecourt.llm.shared import stored
 from forecourt.session import new_table_folder
 from forecourt.sources.tables import read_table
 
@@ -90,3 +92,29 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(documents, model).select(
         "doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.n).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers line up, and how common their links are in the corpus."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.alignment_digests(read_table(spark, folder, "documents"), alignment.Tokenizers.read(*files))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and leading component, its whitened value, with figures on the whole fit."""
+    embeddings = read_table(spark, folder, "embeddings")
+    model = whitening.fit(embeddings)
+    explained = [] if model is None else (model.values / model.trace).tolist()
+    rows = whitening.whiten(embeddings, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("k", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.array(*map(F.lit, explained)).cast("array<double>")[F.col("k")].alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document or part of one, its place in a training sequence of at most 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pieces(read_table(spark, folder, "documents"), tokenizer)
+    return packing.pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"))

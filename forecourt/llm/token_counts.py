@@ -24,7 +24,7 @@ from forecourt.sources.tables import append_table, table_exists
 CACHE = "content binary, n_tokens long, tokenizer string"
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary:
     itself where it is printable, else the next free character from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -32,7 +32,7 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def _as_ranks(described: dict) -> tiktoken.Encoding | None:
+def as_ranks(described: dict) -> tiktoken.Encoding | None:
     """The same tokenizer for the faster library, where its description allows it:
     plain byte-level BPE whose merges are in the order of the ids."""
     model, before = described["model"], described.get("pre_tokenizer") or {}
@@ -51,7 +51,7 @@ def _as_ranks(described: dict) -> tiktoken.Encoding | None:
     numbers = [model["vocab"][m] for m in merged]
     if numbers != sorted(numbers):
         return None
-    byte_of = _byte_characters()
+    byte_of = byte_characters()
     ranks = {bytes(byte_of[c] for c in token): n for token, n in model["vocab"].items() if token not in named}
     return tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=named)
 
@@ -67,13 +67,19 @@ def counter(kind: str, content: bytes):
 
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda text: len(model.encode(text))
-    fast = _as_ranks(json.loads(content))
-    if fast:
-        return lambda text: len(fast.encode(text, allowed_special="all"))
-    model = Tokenizer.from_str(content.decode("utf-8"))
+    fast, model = as_ranks(json.loads(content)), Tokenizer.from_str(content.decode("utf-8"))
     model.no_truncation()
     model.no_padding()
-    return lambda text: len(model.encode(text, add_special_tokens=False))
+
+    def count(text: str) -> int:
+        if fast:
+            try:
+                return len(fast.encode(text, allowed_special="all"))
+            except ValueError:  # a very long run of white space is too much for its pattern matching
+                pass
+        return len(model.encode(text, add_special_tokens=False))
+
+    return count
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, cache: str, key: str = "doc_id", text: str = "text", limit: int = 512) -> DataFrame:
