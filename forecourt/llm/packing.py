@@ -32,18 +32,19 @@ LEAST_ROOM = 8
 # Sequences packed at a time; what they leave open joins the next ones.
 AT_A_TIME = 100_000
 REMEMBERED_BYTES = 192 << 20
-RUNS = re.compile("[a-z]+|[^a-z]+").findall
-# Contractions and special tokens reach across the edges of letter runs.
-UNCUT = re.compile(r"'|<\|").search
+LETTERS = "a-zªµºß-öø-ÿ"
+RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+").findall
+# Contractions, special tokens and combining marks reach across the edges of letter runs.
+UNCUT = re.compile(r"'|<\||[^\x00-\xff]").search
 
 
 class WordEncoder:
     """Token ids of texts, for tokenizers that ignore case and white space and split words at
     every edge between letters and other characters.
 
-    A word met before is looked up.  Only new ones are encoded; those in ASCII are first cut
-    into runs of letters and the rest, because far fewer of these differ.  The tables are
-    emptied when their size passes ``REMEMBERED_BYTES``.
+    A word met before is looked up.  Only new ones are encoded; those of characters up to
+    U+00FF are first cut into runs of letters and the rest, because far fewer of these differ.
+    The tables are emptied when their size passes ``REMEMBERED_BYTES``.
     """
 
     def __init__(self, description: str):
@@ -57,7 +58,7 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         """Adds the ids of new words to the table."""
-        cut = {word: RUNS(word.lower()) if word.isascii() and not UNCUT(word) else [word] for word in new}
+        cut = {word: [word] if UNCUT(word) else RUNS(word.lower()) for word in new}
         parts = list(set().union(*cut.values()).difference(self.parts))
         for part, found in zip(parts, self.model.encode_batch_fast(parts, add_special_tokens=False)):
             self.parts[part] = array("I", found.ids).tobytes()
