@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.shared import stored
 from forecourt.llm.text_arrays import small_batches
@@ -34,13 +35,14 @@ AT_A_TIME = 100_000
 REMEMBERED_BYTES = 192 << 20
 LETTERS = "a-zªµºß-öø-ÿ"
 RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+").findall
+LETTER_RUN = re.compile(f"[{LETTERS}]+").fullmatch
 # Contractions, special tokens and combining marks reach across the edges of letter runs.
 UNCUT = re.compile(r"'|<\||[^\x00-\xff]").search
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that ignore case and white space and split words at
-    every edge between letters and other characters.
+    """Token ids of texts, for byte-level tokenizers that lower all letters, ignore white space and
+    split words at every edge between letters and other characters.
 
     A word met before is looked up.  Only new ones are encoded; those of characters up to
     U+00FF are first cut into runs of letters and the rest, because far fewer of these differ.
@@ -52,6 +54,8 @@ class WordEncoder:
         self.model = Tokenizer.from_str(description)
         self.model.no_truncation()
         self.model.no_padding()
+        self.letters = Tokenizer(self.model.model)  # for runs of small letters, which need no other step
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.size = 0
@@ -59,9 +63,11 @@ class WordEncoder:
     def _learn(self, new: set[str]) -> None:
         """Adds the ids of new words to the table."""
         cut = {word: [word] if UNCUT(word) else RUNS(word.lower()) for word in new}
-        parts = list(set().union(*cut.values()).difference(self.parts))
-        for part, found in zip(parts, self.model.encode_batch_fast(parts, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
+        parts = set().union(*cut.values()).difference(self.parts)
+        letters = set(filter(LETTER_RUN, parts))
+        for model, chosen in ((self.letters, list(letters)), (self.model, list(parts - letters))):
+            for part, found in zip(chosen, model.encode_batch_fast(chosen, add_special_tokens=False)):
+                self.parts[part] = array("I", found.ids).tobytes()
         for word, runs in cut.items():
             self.words[word] = b"".join(map(self.parts.__getitem__, runs))
         self.size += 200 * (len(new) + len(parts)) + 2 * sum(map(len, new))
