@@ -17,11 +17,14 @@ from forecourt.plans import history as H
 from forecourt.plans import marts as M
 from forecourt.plans import raw_reports as R
 from forecourt.plans import staging as S
+from forecourt.plans.archiving import LONG_TERM, RAW as RAW_ROWS, archive_old
+from forecourt.plans.nearby import cheapest_nearby
 from forecourt.plans.quality import quality_report, quality_violations
 from forecourt.plans.stations import attribute_changes, last_seen_days, station_dimension
-from forecourt.schemas import STAGED_COLUMNS
+from forecourt.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from forecourt.session import new_table_folder
-from forecourt.sources.raw import deduplicate_raw
+from forecourt.sources.parts import DayTables
+from forecourt.sources.raw import conform_raw, deduplicate_raw
 from forecourt.sources.tables import publish_view, read_table, replace_table
 
 RAW = "raw_fuel_prices"
@@ -106,6 +109,15 @@ def raw_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicate_raw(_raw(spark, folder), new_table_folder(spark, "raw_deduplicated", "raw"))
 
 
+def archive_old_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves rows more than 30 days old from a copy of the raw table to its long-term table; returns that."""
+    tables = DayTables(spark, new_table_folder(spark, "archive_old_raw"))
+    tables.add(RAW_ROWS, conform_raw(_raw(spark, folder)), "extracted_date")
+    tables.publish()
+    archive_old(tables)
+    return tables.read(LONG_TERM, RAW_SCHEMA)
+
+
 def duplicate_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stations delivered more than once for one retailer and day, with row and load counts."""
     return R.duplicate_loads(_raw(spark, folder))
@@ -272,6 +284,11 @@ def cheapest_current_stations(spark: SparkSession, folder: str) -> DataFrame:
     return M.cheapest_stations(current_prices_with_stations(spark, folder))
 
 
+def cheapest_station_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the cheapest other one within 10 km by current E10 price, and the saving there."""
+    return cheapest_nearby(current_prices_with_stations(spark, folder))
+
+
 def stations_without_current_price(spark: SparkSession, folder: str) -> DataFrame:
     """Stations with no current price, with the last day they were seen."""
     staged = _staged(spark, folder)

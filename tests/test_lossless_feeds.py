@@ -72,3 +72,15 @@ def test_stale_prices(spark):
     current = open_rows(price_history(staged, as_of=day(16), null_safe=True))
     found = stale_prices(current, station_dimension(staged), day(16), 14).collect()
     assert [(r.site_id, r.retailer_brand, r.valid_from, r.days_unchanged) for r in found] == [("old", "B", day(1), 15)]
+
+
+def test_first_of_repeated_station_keys_counts(spark):
+    made = feeds(spark, '{"stations":[{"site_id":"S1"}],"stations":5}', '{"stations":5,"stations":[{"site_id":"S2"}]}')
+    assert [r.site_id for r in FD.flatten(made).collect()] == ["S1"]
+    assert [tuple(r) for r in FD.skipped_documents(made).select("fetch_id", "reason").collect()] == [(1, "not_array")]
+
+
+def test_text_that_looks_like_an_object_has_no_keys(spark):
+    made = feeds(spark, '{"stations":[{"address":"{\\"a\\":1}","location":{"latitude":1.50}}, "{\\"b\\":1}"]}')
+    found = {r.key_path for r in FD.key_inventory(made).collect()}
+    assert found == {"stations", "stations[].address", "stations[].location", "stations[].location.latitude"}
