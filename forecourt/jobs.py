@@ -19,11 +19,12 @@ from forecourt.plans import raw_reports as R
 from forecourt.plans import staging as S
 from forecourt.plans.archiving import LONG_TERM, RAW as RAW_ROWS, archive_old
 from forecourt.plans.nearby import cheapest_nearby
+from forecourt.plans.publishing import PUBLISHED, PUBLISHED_SCHEMA, publish_prices
 from forecourt.plans.quality import quality_report, quality_violations
 from forecourt.plans.stations import attribute_changes, last_seen_days, station_dimension
 from forecourt.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from forecourt.session import new_table_folder
-from forecourt.sources.parts import DayTables
+from forecourt.sources.parts import DayTables, PartedTables, parts_for
 from forecourt.sources.raw import conform_raw, deduplicate_raw
 from forecourt.sources.tables import publish_view, read_table, replace_table
 
@@ -296,6 +297,14 @@ def stations_without_current_price(spark: SparkSession, folder: str) -> DataFram
     return M.stations_without_current(station_dimension(staged), current, last_seen_days(staged))
 
 
+def publish_checked_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's newest prices that pass the checks; failing snapshots go to a quarantine."""
+    raw = _raw(spark, folder)
+    tables = PartedTables(spark, new_table_folder(spark, "publish_checked_prices"), parts_for(raw))
+    publish_prices(_daily_prices(spark, folder), tables)
+    return tables.read(PUBLISHED, PUBLISHED_SCHEMA)
+
+
 # --- quality ------------------------------------------------------------------------------
 
 
