@@ -3,8 +3,10 @@
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.plans.staging import audit, length_violations, parse_failures, stage
+from forecourt.sources.raw import append_raw, read_raw
 from tests.rows import raw_frame, raw_row
 
 
@@ -76,3 +78,12 @@ def test_safe_col_gives_text_or_typed_null(spark):
         safe_col(df, "location.latitude"), safe_col(df, "location.longitude"), safe_col(df, "prices.E10"), safe_col(df, "prices.B7")
     ).first()
     assert tuple(got) == ("51.5", None, "140", None)
+
+
+def test_missing_load_time_becomes_the_time_of_the_write(spark, tmp_path):
+    rows = [(*raw_row("A", 1)[:-1], None), (*raw_row("B", 2)[:-1], None), raw_row("C", 1)]
+    before = spark.range(1).select(F.localtimestamp()).first()[0]
+    append_raw(raw_frame(spark, rows), str(tmp_path / "raw"))
+    found = {r.site_id: r.processed_at for r in read_raw(spark, str(tmp_path / "raw")).collect()}
+    after = spark.range(1).select(F.localtimestamp()).first()[0]
+    assert before <= found["A"] == found["B"] <= after and found["C"] == raw_row("C", 1)[-1]
