@@ -81,18 +81,18 @@ def license_matches(documents: DataFrame, notices: DataFrame | None = None, key:
     """``key``, ``license_id`` and ``containment`` for each license of which a document
     holds at least ``threshold`` of a notice's distinct shingles; the best notice counts.
 
-    ``notices`` has ``license_id`` and ``text``, at most ``MOST_NOTICES`` rows; the
-    default is ``NOTICES``.  Notices of fewer than five words, and texts that are null,
+    ``notices`` has ``license_id`` and ``text``, at most ``MOST_NOTICES`` rows that
+    can match, or else an error is raised; the default is ``NOTICES``.  Notices of fewer than five words, and texts that are null,
     empty or shorter than that, match nothing.  Repeated keys count as one document;
     other columns are ignored.
     """
     spark = documents.sparkSession
     if notices is None:
         notices = spark.createDataFrame(NOTICES, "license_id string, text string")
-    rows = notices.select("license_id", "text").where("text is not null").limit(MOST_NOTICES + 1)
     whole = F.size(F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "")) >= WORDS
+    rows = notices.select("license_id", "text").where(F.col("text").isNotNull() & whole).limit(MOST_NOTICES + 1)
     known = (
-        with_shingles(rows.where(whole), "text", "all").select("license_id", F.array_distinct("all").alias("notice"))
+        with_shingles(rows, "text", "all").select("license_id", F.array_distinct("all").alias("notice"))
         .select("license_id", "notice", F.size("notice").alias("reach"))
         .select("*", F.array(*(_least(F.col("notice"), b) for b in range(BANDS))).alias("least"))
         .collect()

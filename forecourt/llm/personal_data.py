@@ -200,5 +200,6 @@ def masked(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             )
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    spans = personal_data(documents, key, text).where(F.size("spans") > 0).select(F.col(key).cast("long").alias("_id"), F.col("spans").alias("_spans"))
-    return documents.join(spans, F.col(key).cast("long") == F.col("_id"), "left").drop("_id").mapInArrow(run, documents.schema)
+    own = "_" * (1 + max(map(len, names)))  # longer than every name in the table, so it can't clash
+    spans = personal_data(documents, key, text).where(F.size("spans") > 0).select(F.col(key).cast("long").alias(own), F.col("spans").alias(own + "spans"))
+    return documents.join(spans, F.col(key).cast("long") == F.col(own), "left").drop(own).mapInArrow(run, documents.schema)
