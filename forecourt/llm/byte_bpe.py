@@ -22,10 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.text_arrays import random_values
+from forecourt.llm.text_arrays import small_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 1_000_000
+REMEMBERED_BYTES = 24 << 20
+_ENTRY_BYTES = 200
 _SHIFT, _SCATTER, _MASK = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, (1 << 64) - 1
 
 
@@ -85,15 +86,21 @@ class PerfectHash:
 
 
 class _Remembered(dict):
-    """Answers asked for before; emptied when full, so that memory stays bounded."""
+    """Answers asked for before; emptied at about ``REMEMBERED_BYTES``, so that memory stays bounded."""
 
     def __init__(self, answer):
-        self.answer = answer
+        self.answer, self.room = answer, REMEMBERED_BYTES
 
     def __missing__(self, key):
-        if len(self) >= MOST_REMEMBERED:
+        value = self.answer(key)
+        size = _ENTRY_BYTES + 5 * len(key)
+        if size > REMEMBERED_BYTES >> 8:
+            return value
+        if size > self.room:
             self.clear()
-        value = self[key] = self.answer(key)
+            self.room = REMEMBERED_BYTES
+        self.room -= size
+        self[key] = value
         return value
 
 
@@ -180,13 +187,11 @@ def encode(texts: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
 
     def run(batches):
         codec = _codec(shared)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = [codec.encode(value.as_py() or "") for value in part.column(1)]
-                lengths = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(lengths), values)], names=[key, "ids"])
+        for batch in small_batches(batches, 1):
+            ids = [codec.encode(value.as_py() or "") for value in batch.column(1)]
+            lengths = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(lengths), values)], names=[key, "ids"])
 
     return texts.select(F.col(key), F.col(text).cast("string")).mapInArrow(run, f"`{key}` {texts.schema[key].dataType.simpleString()}, ids array<int>")
 

@@ -1,15 +1,17 @@
 """Scores texts with an n-gram language model that backs off to shorter contexts.
 
 Every word of the training texts counts, and every longer n-gram that occurs at least
-``LEAST`` times, however large the corpus.  A word without a known n-gram in its context
-has its probability in the context's longest suffix, times the context's backoff weight.
-
-The model is one table with a value for each n-gram: how much its presence changes a
-text's log-probability against what its parts alone give.  A text's score is the sum
-over its n-grams, so texts never need the model as a whole: their n-grams are sent to
-the table's partitions and sums per document come back.  The values of very common
-n-grams are also sent to where the texts are read, which gives the same sums and keeps
-any partition from being asked for them by all texts.
+``LEAST`` times, however large the corpus.  The n-grams form a weighted automaton.  Its
+states are the known contexts; an arc reads a word and weighs its log-probability in
+that context; a state without an arc for a word fails over to its longest suffix, at the
+weight of the backoff.  A text is read once from left to right: the walk carries the
+state and adds up the weights.
+
+The automaton is a table in buckets and may be larger than any machine's memory.
+Texts are gathered to blocks of about a megabyte.  Each block asks the buckets for the
+n-grams it holds, builds the part of the automaton that its texts can reach, and walks
+it.  Very common n-grams, whose number is bounded, are sent to all tasks instead of
+being asked for by every block.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.packed import pack, packed_schema, unpack
-from forecourt.llm.shared import buckets, stored
+from forecourt.llm.packed import pack, packed_schema, planes, unpack
+from forecourt.llm.shared import stored
 from forecourt.llm.text_arrays import mix, random_values, slices, words
 
 COMMON = 2e-5
@@ -34,8 +37,9 @@ ADDED = 0.1
 END, _JOIN = random_values(1, 9)[0], random_values(1, 10)[0] | np.uint64(1)
 _RECORDS = 1 << 20
 _COUNTED = {"context": np.uint64, "suffix": np.uint64, "times": np.int32}
-_VALUES = {"gram": np.uint64, "value": np.float64, "base": np.float64}
-_SUMS = {"id": np.int64, "known": np.int32, "value": np.float64, "base": np.float64}
+_WEIGHTS = {"times": np.int64, "back": np.float64}
+_STATES = {"gram": np.uint64} | _WEIGHTS
+_BUCKET_BYTES = 4 << 20
 
 
 def tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,33 +110,33 @@ def _total(n: int):
     return run
 
 
-def _packed_values(count: int):
+def _packed_states(count: int):
     def run(batches):
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += len(batch)
             if size >= _RECORDS:
-                yield from _values(held, count)
+                yield from _states(held, count)
                 held, size = [], 0
-        yield from _values(held, count)
+        yield from _states(held, count)
 
     return run
 
 
-def _values(held: list, count: int):
+def _states(held: list, count: int):
     if held:
         table = pa.Table.from_batches(held)
-        columns = {k: table[k].to_numpy().astype(kind if kind != np.uint64 else np.int64).view(kind) for k, kind in _VALUES.items()}
+        columns = {k: table[k].to_numpy().view(kind) for k, kind in _STATES.items()}
         yield from pack(columns["gram"], count, columns)
 
 
 @dataclass
 class Model:
-    """``values`` has the packed values of all n-grams; ``common`` those of the very common
-    ones: sorted n-grams, their values, and their words' own log-probabilities."""
+    """``states`` has all n-grams in packed buckets, with how often they occur and the weight of
+    their failure arc; ``common`` has the very common ones as sorted arrays."""
 
-    values: DataFrame
+    states: DataFrame
     common: tuple[np.ndarray, np.ndarray, np.ndarray]
     count: int
     n: int
@@ -145,7 +149,8 @@ class Model:
 
 def train(texts: DataFrame, text: str = "text") -> Model:
     """Counts all n-grams of all ``texts`` and weighs them; null is the empty text."""
-    count, texts = buckets(texts.sparkSession), texts.select(F.col(text).cast("string"))
+    texts = texts.select(F.col(text).cast("string").alias("t"))
+    count = int(texts.agg(F.coalesce(F.sum(F.length("t")), F.lit(0))).first()[0]) // _BUCKET_BYTES + 1
     grams = [
         stored(
             texts.mapInArrow(_count(count, n), packed_schema(list(_COUNTED)))
@@ -158,93 +163,158 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     total = n + ADDED * (distinct + 1)
 
     # A known n-gram's context and suffix occur at least as often, so they are known too.
-    shares = [grams[0].select("gram", "times", ((F.col("times") + ADDED) / total).alias("own"))]
-    values = []
+    lower = grams[0].select("gram", "times", ((F.col("times") + ADDED) / total).alias("own"))
+    states = []
     for longer in grams[1:]:
-        lower = shares[-1]
         context = lower.select(F.col("gram").alias("context"), F.col("times").alias("context_times"))
         suffix = lower.select(F.col("gram").alias("suffix"), F.col("own").alias("lower"))
         own = (F.col("times") - DISCOUNT) / F.col("context_times")
         share = stored(longer.join(context, "context").join(suffix, "suffix").select("gram", "context", "times", own.alias("own"), "lower"), "shares")
         left = [F.greatest(1 - F.sum(k), F.lit(1e-9)) for k in ("own", "lower")]
-        back = stored(share.groupBy("context").agg(F.log10(left[0] / left[1]).alias("back")), "backoff")
-        gain = F.log10(F.col("own") / F.col("lower")) - F.col("back")
-        values += [
-            share.join(back, "context").select("gram", "times", gain.alias("value"), F.lit(0.0).alias("base")),
-            lower.join(back, F.col("gram") == F.col("context")).select("gram", "times", F.col("back").alias("value"), F.lit(0.0).alias("base")),
-        ]
-        shares.append(share.select("gram", "times", "own"))
-    table = shares[0].select("gram", "times", F.log10("own").alias("value"), F.log10("own").alias("base"))
-    for more in values:
-        table = table.union(more)
-    table = stored(table.groupBy("gram").agg(F.max("times").alias("times"), F.sum("value").alias("value"), F.sum("base").alias("base")), "values")
-    top = table.where(F.col("times") >= max(LEAST, COMMON * n)).select("gram", "value", "base").toArrow()
+        back = share.groupBy(F.col("context").alias("gram")).agg(F.log10(left[0] / left[1]).alias("back"))
+        states.append(lower.join(back, "gram", "left").select("gram", "times", F.coalesce("back", F.lit(0.0)).alias("back")))
+        lower = share.select("gram", "times", "own")
+    table = lower.select("gram", "times", F.lit(0.0).alias("back"))
+    for shorter in states:
+        table = table.union(shorter)
+    table = stored(table, "states")
+    top = table.where(F.col("times") >= max(LEAST, COMMON * n)).toArrow()
     gram = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(gram)
-    packed = stored(table.select("gram", "value", "base").mapInArrow(_packed_values(count), packed_schema(list(_VALUES))), "packed_values")
-    return Model(packed, (gram[order], top["value"].to_numpy()[order], top["base"].to_numpy()[order]), count, n, distinct)
+    packed = stored(table.mapInArrow(_packed_states(count), packed_schema(list(_STATES))), "packed_states")
+    return Model(packed, (gram[order], top["times"].to_numpy()[order], top["back"].to_numpy()[order]), count, n, distinct)
 
 
-def _common_sums(shared):
-    """Each text's number of tokens, and its sums over very common n-grams."""
+def _blocks(batches):
+    """Texts in blocks of whole texts, named by a hash of what they hold."""
+    for batch in batches:
+        keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        for row, offsets, data in slices(batch.column(1)):
+            values = [keys[row : row + len(offsets) - 1].tobytes(), offsets.astype(np.int64).tobytes(), data.tobytes()]
+            name = xxhash.xxh3_64_intdigest(b"".join(values)) >> 1
+            yield pa.RecordBatch.from_arrays([pa.array([name]), *(pa.array([v], pa.binary()) for v in values)], names=["block", "ids", "offsets", "data"])
 
-    def run(batches):
-        known, value, base = shared.value
-        for batch in batches:
-            sums = np.zeros((4, len(batch)))
-            for row, offsets, data in slices(batch.column(1)):
-                word, text = tokens(offsets, data)
-                rows = len(offsets) - 1
-                sums[0, row : row + rows] = np.bincount(text, minlength=rows)
-                for gram, _, _, text in ngrams(word, text):
-                    place = _place(gram, known)
-                    text, place = text[place >= 0], place[place >= 0]
-                    for k, weights in enumerate((base[place] < 0, value[place], base[place]), 1):
-                        sums[k, row : row + rows] += np.bincount(text, weights, rows)
-            columns = [pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_tokens", "common", "common_value", "common_base"])
 
-    return run
+def _block_ngrams(offsets: bytes, data: bytes) -> list[tuple[np.ndarray, ...]]:
+    return list(ngrams(*tokens(np.frombuffer(offsets, np.int64), np.frombuffer(data, np.uint8))))
 
 
-def _others(count: int, shared):
-    """The n-grams of each text that are not very common."""
+def _asked(grams: list[tuple[np.ndarray, ...]], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All different n-grams of a block, sorted, and which of them are not very common."""
+    found = np.unique(np.concatenate([gram for gram, *_ in grams]))
+    return found, _place(found, common) < 0
 
+
+def _requests(count: int, shared):
     def run(batches):
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, offsets, data in slices(batch.column(1)):
-                held = [(gram[rest], keys[row + text[rest]]) for gram, _, _, text in ngrams(*tokens(offsets, data)) for rest in [_place(gram, shared.value) < 0]]
-                gram, key = map(np.concatenate, zip(*held, strict=True))
-                yield from pack(gram, count, {"gram": gram, "id": key})
+            for block, offsets, data in zip(*batch.columns, strict=True):
+                found, rare = _asked(_block_ngrams(offsets.as_py(), data.as_py()), shared.value)
+                for packed in pack(found[rare], count, {"gram": found[rare]}):
+                    yield pa.RecordBatch.from_arrays([*packed.columns, pa.array([block.as_py()] * len(packed))], names=["bucket", "gram", "block"])
 
     return run
 
 
-def _look_up(count: int):
-    def run(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        part, table = unpack(wanted, {"gram": np.uint64, "id": np.int64}), unpack(known, _VALUES)
-        order = np.argsort(table["gram"])
-        place = _place(part["gram"], table["gram"][order])
-        key, place = part["id"][place >= 0], order[place[place >= 0]]
-        key, row = np.unique(key, return_inverse=True)
-        value, base = table["value"][place], table["base"][place]
-        columns = {
-            "id": key, "known": np.bincount(row, base < 0, len(key)).astype(np.int32),
-            "value": np.bincount(row, value, len(key)), "base": np.bincount(row, base, len(key)),
-        }
-        rows = list(pack(mix(key.view(np.uint64)), count, columns))
-        kinds = pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in _SUMS)])
-        return pa.Table.from_batches(rows, kinds) if rows else kinds.empty_table()
+def _answer(wanted: pa.Table, known: pa.Table) -> pa.Table:
+    """For each request, the weights of its n-grams in their order; unknown ones occur 0 times."""
+    states = unpack(known, _STATES)
+    order = np.argsort(states["gram"])
+    gram, answers = states["gram"][order], {k: [] for k in _WEIGHTS}
+    for k in range(len(wanted)):
+        place = _place(unpack(wanted.slice(k, 1), {"gram": np.uint64})["gram"], gram)
+        for name, kind in _WEIGHTS.items():
+            found = np.zeros(len(place), kind)
+            found[place >= 0] = states[name][order[place[place >= 0]]]
+            answers[name].append(planes(found))
+    return pa.table([wanted["block"], wanted["bucket"], *(pa.array(v, pa.binary()) for v in answers.values())], names=["block", "bucket", *_WEIGHTS])
 
-    return run
 
+class Automaton:
+    """The part of the model that a block's texts can reach.
 
-def _per_document(table: pa.Table) -> pa.Table:
-    part = unpack(table, _SUMS)
-    key, row = np.unique(part["id"], return_inverse=True)
-    sums = {k: np.bincount(row, part[k], len(key)) for k in ("known", "value", "base")}
-    return pa.table({"id": key, "known": sums["known"].astype(np.int64), "value": sums["value"], "base": sums["base"]})
+    State 0 is the empty context.  ``arcs`` finds an arc by the number of its state times
+    the number of different words, plus the word's number.
+    """
+
+    def __init__(self, grams: list[tuple[np.ndarray, ...]], found: np.ndarray, times: np.ndarray, back: np.ndarray, total: float):
+        vocabulary = np.unique(grams[0][0])
+        self.words = np.searchsorted(vocabulary, grams[0][0])
+        state = np.zeros(len(found), np.int64)  # of each n-gram that is a context
+        keys, weights, targets, fails, backs = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+        size = 1
+        last = self.words
+        for n, (gram, context, suffix, _) in enumerate(grams, 1):
+            if n > 1:  # the last words of n-grams that lie inside a text
+                last = self._last_words(grams, n)
+            first = np.unique(gram, return_index=True)[1]
+            place = np.searchsorted(found, gram[first])
+            if n > 1:
+                first, place = first[times[place] > 0], place[times[place] > 0]
+            before, after = np.searchsorted(found, context[first]), np.searchsorted(found, suffix[first])
+            if n == 1:
+                share, source, fail = (times[place] + ADDED) / total, np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+            else:
+                share, source, fail = (times[place] - DISCOUNT) / times[before], state[before], state[after]
+            if n < ORDER:
+                known = times[place] > 0
+                state[place[known]] = size + np.arange(known.sum())
+                size += int(known.sum())
+                fails.append(fail[known])
+                backs.append(back[place[known]])
+                target = state[place]
+            else:
+                target = fail
+            keys.append(source * len(vocabulary) + last[first])
+            weights.append(np.log10(share))
+            targets.append(target * len(vocabulary))
+        self.arcs = dict(zip(np.concatenate(keys).tolist(), zip(np.concatenate(weights).tolist(), np.concatenate(targets).tolist(), strict=True), strict=True))
+        self.failures = list(zip(np.concatenate(backs).tolist(), (np.concatenate(fails) * len(vocabulary)).tolist(), strict=True))
+        self.width = len(vocabulary)
+
+    def _last_words(self, grams: list[tuple[np.ndarray, ...]], n: int) -> np.ndarray:
+        text = grams[0][3]
+        return self.words[n - 1 :][text[: len(text) - n + 1] == text[n - 1 :]]
+
+    def walk(self, words: list[int]) -> float:
+        """The log-probability of a text, read from left to right."""
+        arcs, failures, width = self.arcs, self.failures, self.width
+        state, score = 0, 0.0
+        for word in words:
+            while (arc := arcs.get(state + word)) is None:
+                weight, state = failures[state // width]
+                score += weight
+            weight, state = arc
+            score += weight
+        return score
+
+
+def _walked(shared, total: float):
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        common, common_times, common_back = shared.value
+        bucket, first = np.unique(answers["bucket"].to_numpy(), return_index=True)
+        answered = unpack(answers.take(first), _WEIGHTS)
+        rows = []
+        for ids, offsets, data in zip(*(blocks[k].to_pylist() for k in ("ids", "offsets", "data")), strict=True):
+            grams = _block_ngrams(offsets, data)
+            found, rare = _asked(grams, common)
+            times, back = np.zeros(len(found), np.int64), np.zeros(len(found))
+            times[rare], back[rare] = answered["times"], answered["back"]
+            place = _place(found[~rare], common)
+            times[~rare], back[~rare] = common_times[place], common_back[place]
+            automaton, (word, _, _, text) = Automaton(grams, found, times, back, total), grams[0]
+            count = len(ids) // 8
+            bounds = np.searchsorted(text, np.arange(count + 1))
+            seen = times[np.searchsorted(found, word)]
+            words = automaton.words.tolist()
+            rows.append(pa.table({
+                "id": np.frombuffer(ids, np.int64), "n_tokens": np.diff(bounds), "n_known": np.bincount(text, seen > 0, count).astype(np.int64),
+                "base_score": np.bincount(text, np.log10((seen + ADDED) / total), count),
+                "score": np.array([automaton.walk(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]),
+            }))
+        return pa.concat_tables(rows)
+
+    return run
 
 
 def score(documents: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,22 +322,20 @@ def score(documents: DataFrame, model: Model, key: str = "doc_id", text: str = "
     (the log-probability from word counts alone) and ``score`` (from the n-gram model).
 
     Logarithms are to base 10.  Null is the empty text, which has the end token alone.
-    ``key`` holds distinct whole numbers; other columns are ignored.
+    ``key`` holds whole numbers; repeated keys give a row each, other columns are ignored.
     """
-    context, count = documents.sparkSession.sparkContext, model.count
+    context = documents.sparkSession.sparkContext
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("t"))
-    common = texts.mapInArrow(
-        _common_sums(context.broadcast(model.common)), "id long, n_tokens long, common long, common_value double, common_base double"
+    blocks = stored(texts.mapInArrow(_blocks, "block long, ids binary, offsets binary, data binary"), "blocks")
+    requests = blocks.select("block", "offsets", "data").mapInArrow(
+        _requests(model.count, context.broadcast(model.common[0])), "bucket int, gram binary, block long"
     )
-    wanted = texts.mapInArrow(_others(count, context.broadcast(model.common[0])), packed_schema(["gram", "id"]))
-    sums = (
-        wanted.groupBy("bucket").cogroup(model.values.groupBy("bucket")).applyInArrow(_look_up(count), packed_schema(list(_SUMS)))
-        .groupBy("bucket").applyInArrow(_per_document, "id long, known long, value double, base double")
+    answers = stored(
+        requests.groupBy("bucket").cogroup(model.states.groupBy("bucket")).applyInArrow(_answer, "block long, bucket int, times binary, back binary"),
+        "answers",
     )
-    known = F.col("common") + F.coalesce("known", F.lit(0))
-    unseen = (F.col("n_tokens") - known) * F.lit(float(np.log10(ADDED / model.total)))
-    return common.join(sums, "id", "left").select(
-        F.col("id").alias(key), "n_tokens", known.alias("n_known"),
-        (F.col("common_base") + F.coalesce("base", F.lit(0.0)) + unseen).alias("base_score"),
-        (F.col("common_value") + F.coalesce("value", F.lit(0.0)) + unseen).alias("score"),
+    return (
+        blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(_walked(context.broadcast(model.common), model.total), "id long, n_tokens long, n_known long, base_score double, score double")
+        .withColumnRenamed("id", key)
     )

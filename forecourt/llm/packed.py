@@ -29,11 +29,11 @@ def pack(keys: np.ndarray, count: int, columns: dict[str, np.ndarray]) -> Iterat
     arrays = [pa.array(full.astype(np.int32))]
     for values in columns.values():
         values = values[order]
-        arrays.append(pa.array([_planes(values[bounds[b] : bounds[b + 1]]) for b in full], pa.binary()))
+        arrays.append(pa.array([planes(values[bounds[b] : bounds[b + 1]]) for b in full], pa.binary()))
     yield pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
 
-def _planes(values: np.ndarray) -> bytes:
+def planes(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: the high bytes of small numbers
     are then runs of zeros, which the shuffle's compression removes."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()

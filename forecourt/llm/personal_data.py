@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.shared import stored
+from forecourt.llm.text_arrays import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -193,7 +194,7 @@ def masked(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     place, names = documents.columns.index(text), documents.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, place):
             *columns, spans = batch.columns
             columns[place] = pa.array(
                 [_replaced(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(columns[place], spans, strict=True)], columns[place].type

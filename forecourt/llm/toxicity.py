@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.packed import pack, packed_schema, unpack
 from forecourt.llm.shared import buckets, stored
-from forecourt.llm.text_arrays import mix, slices
+from forecourt.llm.text_arrays import mix, slices, small_batches
 
 LENGTHS = (4, 6, 8)
 BITS = 20
@@ -173,7 +173,7 @@ def without_toxic(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, flo
     shared, place = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, place):
             yield batch.filter(pa.array(_likelihoods(batch.column(place), shared.value) < threshold))
 
     return documents.mapInArrow(run, documents.schema)
