@@ -4,7 +4,9 @@ Every word of the training texts counts, and every longer n-gram that occurs at
 ``LEAST`` times, however large the corpus.  The n-grams form a weighted automaton.  Its
 states are the known contexts; an arc reads a word and weighs its log-probability in
 that context; a state without an arc for a word fails over to its longest suffix, at the
-weight of the backoff.  A text is read once from left to right: the walk carries the
+weight of the backoff.  Probabilities are smoothed by absolute discounting: each n-gram
+gives up ``DISCOUNT`` occurrences, and a context spreads what its n-grams leave as the
+next shorter context would.  A text is read once from left to right: the walk carries the
 state and adds up the weights.
 
 The automaton is a table in buckets and may be larger than any machine's memory.
@@ -36,9 +38,8 @@ DISCOUNT = 0.5
 ADDED = 0.1
 END, _JOIN = random_values(1, 9)[0], random_values(1, 10)[0] | np.uint64(1)
 _RECORDS = 1 << 20
-_COUNTED = {"context": np.uint64, "suffix": np.uint64, "times": np.int32}
-_WEIGHTS = {"times": np.int64, "back": np.float64}
-_STATES = {"gram": np.uint64} | _WEIGHTS
+_COUNTED = {"gram": np.uint64, "context": np.uint64, "times": np.int32}
+_WEIGHTS = {"times": np.int64, "followed": np.float64}
 _BUCKET_BYTES = 4 << 20
 
 
@@ -78,7 +79,7 @@ def _count(count: int, n: int):
         held, size = [], 0
         for batch in batches:
             for _, offsets, data in slices(batch.column(0)):
-                held.append(list(ngrams(*tokens(offsets, data)))[n - 1][:3])
+                held.append(list(ngrams(*tokens(offsets, data)))[n - 1][:2])
                 size += len(held[-1][0])
                 if size >= _RECORDS:
                     yield from _packed(held, count)
@@ -90,9 +91,9 @@ def _count(count: int, n: int):
 
 def _packed(held: list, count: int):
     if held:
-        gram, context, suffix = map(np.concatenate, zip(*held, strict=True))
+        gram, context = map(np.concatenate, zip(*held, strict=True))
         gram, first, times = np.unique(gram, return_index=True, return_counts=True)
-        yield from pack(gram, count, {"context": context[first], "suffix": suffix[first], "times": times.astype(np.int32)})
+        yield from pack(gram, count, {"gram": gram, "context": context[first], "times": times.astype(np.int32)})
 
 
 def _total(n: int):
@@ -100,43 +101,21 @@ def _total(n: int):
 
     def run(table: pa.Table) -> pa.Table:
         part = unpack(table, _COUNTED)
-        gram = part["suffix"] if n == 1 else joined(part["context"], part["suffix"])
-        gram, first, place = np.unique(gram, return_index=True, return_inverse=True)
+        gram, first, place = np.unique(part["gram"], return_index=True, return_inverse=True)
         times = np.bincount(place, part["times"], len(gram)).astype(np.int64)
         kept = times >= (1 if n == 1 else LEAST)
-        columns = {"gram": gram, "context": part["context"][first], "suffix": part["suffix"][first]}
-        return pa.table({k: v[kept].view(np.int64) for k, v in columns.items()} | {"times": times[kept]})
+        return pa.table({"gram": gram[kept].view(np.int64), "context": part["context"][first][kept].view(np.int64), "times": times[kept]})
 
     return run
 
 
-def _packed_states(count: int):
-    def run(batches):
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += len(batch)
-            if size >= _RECORDS:
-                yield from _states(held, count)
-                held, size = [], 0
-        yield from _states(held, count)
-
-    return run
-
-
-def _states(held: list, count: int):
-    if held:
-        table = pa.Table.from_batches(held)
-        columns = {k: table[k].to_numpy().view(kind) for k, kind in _STATES.items()}
-        yield from pack(columns["gram"], count, columns)
-
-
 @dataclass
 class Model:
-    """``states`` has all n-grams in packed buckets, with how often they occur and the weight of
-    their failure arc; ``common`` has the very common ones as sorted arrays."""
+    """``states[n - 1]`` has the n-grams of ``n`` words: how often each occurs, and how often less
+    its discounts it is followed by a known word.  An n-gram may have two rows that add up.
+    ``common`` has the very common n-grams of all lengths as sorted arrays."""
 
-    states: DataFrame
+    states: list[DataFrame]
     common: tuple[np.ndarray, np.ndarray, np.ndarray]
     count: int
     n: int
@@ -154,35 +133,22 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     grams = [
         stored(
             texts.mapInArrow(_count(count, n), packed_schema(list(_COUNTED)))
-            .groupBy("bucket").applyInArrow(_total(n), "gram long, context long, suffix long, times long"),
+            .groupBy("bucket").applyInArrow(_total(n), "gram long, context long, times long"),
             f"grams_{n}",
         )
         for n in range(1, ORDER + 1)
     ]
     n, distinct = grams[0].agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    total = n + ADDED * (distinct + 1)
-
-    # A known n-gram's context and suffix occur at least as often, so they are known too.
-    lower = grams[0].select("gram", "times", ((F.col("times") + ADDED) / total).alias("own"))
-    states = []
-    for longer in grams[1:]:
-        context = lower.select(F.col("gram").alias("context"), F.col("times").alias("context_times"))
-        suffix = lower.select(F.col("gram").alias("suffix"), F.col("own").alias("lower"))
-        own = (F.col("times") - DISCOUNT) / F.col("context_times")
-        share = stored(longer.join(context, "context").join(suffix, "suffix").select("gram", "context", "times", own.alias("own"), "lower"), "shares")
-        left = [F.greatest(1 - F.sum(k), F.lit(1e-9)) for k in ("own", "lower")]
-        back = share.groupBy(F.col("context").alias("gram")).agg(F.log10(left[0] / left[1]).alias("back"))
-        states.append(lower.join(back, "gram", "left").select("gram", "times", F.coalesce("back", F.lit(0.0)).alias("back")))
-        lower = share.select("gram", "times", "own")
-    table = lower.select("gram", "times", F.lit(0.0).alias("back"))
-    for shorter in states:
-        table = table.union(shorter)
-    table = stored(table, "states")
-    top = table.where(F.col("times") >= max(LEAST, COMMON * n)).toArrow()
-    gram = top["gram"].to_numpy().view(np.uint64)
+    states = [table.select("gram", "times", F.lit(0.0).alias("followed")) for table in grams]
+    top = [table.where(F.col("times") >= max(LEAST, COMMON * n)) for table in states]
+    for k, longer in enumerate(grams[1:]):
+        followed = stored(longer.groupBy(F.col("context").alias("gram")).agg(F.sum(F.col("times") - DISCOUNT).alias("followed")), "followed")
+        top[k] = top[k].select("gram", "times").join(followed, "gram", "left").select("gram", "times", F.coalesce("followed", F.lit(0.0)).alias("followed"))
+        states[k] = states[k].union(followed.select("gram", F.lit(0).cast("long").alias("times"), "followed"))
+    common = pa.concat_tables(table.toArrow() for table in top)
+    gram = common["gram"].to_numpy().view(np.uint64)
     order = np.argsort(gram)
-    packed = stored(table.mapInArrow(_packed_states(count), packed_schema(list(_STATES))), "packed_states")
-    return Model(packed, (gram[order], top["times"].to_numpy()[order], top["back"].to_numpy()[order]), count, n, distinct)
+    return Model(states, (gram[order], common["times"].to_numpy()[order], common["followed"].to_numpy()[order]), count, n, distinct)
 
 
 def _blocks(batches):
@@ -199,35 +165,39 @@ def _block_ngrams(offsets: bytes, data: bytes) -> list[tuple[np.ndarray, ...]]:
     return list(ngrams(*tokens(np.frombuffer(offsets, np.int64), np.frombuffer(data, np.uint8))))
 
 
-def _asked(grams: list[tuple[np.ndarray, ...]], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All different n-grams of a block, sorted, and which of them are not very common."""
-    found = np.unique(np.concatenate([gram for gram, *_ in grams]))
+def _asked(gram: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of one length, sorted, and which of them are not very common."""
+    found = np.unique(gram)
     return found, _place(found, common) < 0
 
 
-def _requests(count: int, shared):
+def _requests(n: int, count: int, shared):
     def run(batches):
         for batch in batches:
             for block, offsets, data in zip(*batch.columns, strict=True):
-                found, rare = _asked(_block_ngrams(offsets.as_py(), data.as_py()), shared.value)
+                found, rare = _asked(_block_ngrams(offsets.as_py(), data.as_py())[n - 1][0], shared.value)
                 for packed in pack(found[rare], count, {"gram": found[rare]}):
                     yield pa.RecordBatch.from_arrays([*packed.columns, pa.array([block.as_py()] * len(packed))], names=["bucket", "gram", "block"])
 
     return run
 
 
-def _answer(wanted: pa.Table, known: pa.Table) -> pa.Table:
-    """For each request, the weights of its n-grams in their order; unknown ones occur 0 times."""
-    states = unpack(known, _STATES)
-    order = np.argsort(states["gram"])
-    gram, answers = states["gram"][order], {k: [] for k in _WEIGHTS}
-    for k in range(len(wanted)):
-        place = _place(unpack(wanted.slice(k, 1), {"gram": np.uint64})["gram"], gram)
-        for name, kind in _WEIGHTS.items():
-            found = np.zeros(len(place), kind)
-            found[place >= 0] = states[name][order[place[place >= 0]]]
-            answers[name].append(planes(found))
-    return pa.table([wanted["block"], wanted["bucket"], *(pa.array(v, pa.binary()) for v in answers.values())], names=["block", "bucket", *_WEIGHTS])
+def _answer(n: int):
+    def run(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        """For each request, the weights of its n-grams in their order; unknown ones occur 0 times."""
+        gram, row = np.unique(known["gram"].to_numpy().view(np.uint64), return_inverse=True)
+        sums = {k: np.bincount(row, known[k].to_numpy(), len(gram)).astype(kind) for k, kind in _WEIGHTS.items()}
+        answers = {k: [] for k in _WEIGHTS}
+        for k in range(len(wanted)):
+            place = _place(unpack(wanted.slice(k, 1), {"gram": np.uint64})["gram"], gram)
+            for name, kind in _WEIGHTS.items():
+                found = np.zeros(len(place), kind)
+                found[place >= 0] = sums[name][place[place >= 0]]
+                answers[name].append(planes(found))
+        columns = {"block": wanted["block"], "n": pa.array([n] * len(wanted), pa.int32()), "bucket": wanted["bucket"]}
+        return pa.table(columns | {k: pa.array(v, pa.binary()) for k, v in answers.items()})
+
+    return run
 
 
 class Automaton:
@@ -237,10 +207,12 @@ class Automaton:
     the number of different words, plus the word's number.
     """
 
-    def __init__(self, grams: list[tuple[np.ndarray, ...]], found: np.ndarray, times: np.ndarray, back: np.ndarray, total: float):
+    def __init__(self, grams: list[tuple[np.ndarray, ...]], found: np.ndarray, times: np.ndarray, followed: np.ndarray, total: float):
         vocabulary = np.unique(grams[0][0])
         self.words = np.searchsorted(vocabulary, grams[0][0])
         state = np.zeros(len(found), np.int64)  # of each n-gram that is a context
+        left = 1 - followed / np.maximum(times, 1)  # what a context leaves to the next shorter one
+        shares = np.zeros(len(found))
         keys, weights, targets, fails, backs = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
         size = 1
         last = self.words
@@ -255,13 +227,14 @@ class Automaton:
             if n == 1:
                 share, source, fail = (times[place] + ADDED) / total, np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
             else:
-                share, source, fail = (times[place] - DISCOUNT) / times[before], state[before], state[after]
+                share, source, fail = (times[place] - DISCOUNT) / times[before] + left[before] * shares[after], state[before], state[after]
+            shares[place] = share
             if n < ORDER:
                 known = times[place] > 0
                 state[place[known]] = size + np.arange(known.sum())
                 size += int(known.sum())
                 fails.append(fail[known])
-                backs.append(back[place[known]])
+                backs.append(np.log10(left[place[known]]))
                 target = state[place]
             else:
                 target = fail
@@ -291,18 +264,21 @@ class Automaton:
 
 def _walked(shared, total: float):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        common, common_times, common_back = shared.value
-        bucket, first = np.unique(answers["bucket"].to_numpy(), return_index=True)
-        answered = unpack(answers.take(first), _WEIGHTS)
+        common, common_times, common_followed = shared.value
+        answers = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])
+        number = answers["n"].to_numpy().astype(np.int64) << 32 | answers["bucket"].to_numpy()
+        answered = unpack(answers.take(np.unique(number, return_index=True)[1]), _WEIGHTS)  # equal blocks have equal answers
         rows = []
         for ids, offsets, data in zip(*(blocks[k].to_pylist() for k in ("ids", "offsets", "data")), strict=True):
             grams = _block_ngrams(offsets, data)
-            found, rare = _asked(grams, common)
-            times, back = np.zeros(len(found), np.int64), np.zeros(len(found))
-            times[rare], back[rare] = answered["times"], answered["back"]
+            found, rare = map(np.concatenate, zip(*(_asked(gram, common) for gram, *_ in grams), strict=True))
+            times, followed = np.zeros(len(found), np.int64), np.zeros(len(found))
+            times[rare], followed[rare] = answered["times"], answered["followed"]
             place = _place(found[~rare], common)
-            times[~rare], back[~rare] = common_times[place], common_back[place]
-            automaton, (word, _, _, text) = Automaton(grams, found, times, back, total), grams[0]
+            times[~rare], followed[~rare] = common_times[place], common_followed[place]
+            order = np.argsort(found)
+            found, times, followed = found[order], times[order], followed[order]
+            automaton, (word, _, _, text) = Automaton(grams, found, times, followed, total), grams[0]
             count = len(ids) // 8
             bounds = np.searchsorted(text, np.arange(count + 1))
             seen = times[np.searchsorted(found, word)]
@@ -327,13 +303,13 @@ def score(documents: DataFrame, model: Model, key: str = "doc_id", text: str = "
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("t"))
     blocks = stored(texts.mapInArrow(_blocks, "block long, ids binary, offsets binary, data binary"), "blocks")
-    requests = blocks.select("block", "offsets", "data").mapInArrow(
-        _requests(model.count, context.broadcast(model.common[0])), "bucket int, gram binary, block long"
-    )
-    answers = stored(
-        requests.groupBy("bucket").cogroup(model.states.groupBy("bucket")).applyInArrow(_answer, "block long, bucket int, times binary, back binary"),
-        "answers",
-    )
+    common, bucket = context.broadcast(model.common[0]), F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * model.count, 32).cast("int")
+    answers = None
+    for n, states in enumerate(model.states, 1):
+        requests = blocks.select("block", "offsets", "data").mapInArrow(_requests(n, model.count, common), "bucket int, gram binary, block long")
+        found = requests.groupBy("bucket").cogroup(states.withColumn("bucket", bucket).groupBy("bucket"))
+        found = stored(found.applyInArrow(_answer(n), "block long, n int, bucket int, times binary, followed binary"), "answers")
+        answers = found if answers is None else answers.union(found)
     return (
         blocks.groupBy("block").cogroup(answers.groupBy("block"))
         .applyInArrow(_walked(context.broadcast(model.common), model.total), "id long, n_tokens long, n_known long, base_score double, score double")

@@ -207,10 +207,12 @@ def test_rare_ngrams_count_in_a_large_corpus(spark):
     def share(gram):
         if len(gram) == 1:
             return (counts[0].get(gram, 0) + 0.1) / total
-        if gram in counts[len(gram) - 1]:
-            return (counts[len(gram) - 1][gram] - 0.5) / counts[len(gram) - 2][gram[:-1]]
-        arcs = after.get(gram[:-1], [])
-        return share(gram[1:]) * (1 - sum(map(share, arcs))) / (1 - sum(share(g[1:]) for g in arcs))
+        arcs, shorter = after.get(gram[:-1]), share(gram[1:])
+        if not arcs:
+            return shorter
+        times = counts[len(gram) - 2][gram[:-1]]
+        left = times - sum(counts[len(gram) - 1][arc] - 0.5 for arc in arcs)
+        return (max(counts[len(gram) - 1].get(gram, 0) - 0.5, 0) + left * shorter) / times
 
     asked = ["seldom seen phrase", "a seldom seen phrase w1 w2", *texts[:2], ""]
     wanted = [sum(math.log10(share(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))) for t in ([*a.split(), None] for a in asked)]
