@@ -201,15 +201,16 @@ def _answer(n: int):
 
 
 class Automaton:
-    """The part of the model that a block's texts can reach.
+    """The part of the model that a block's texts can reach.  ``words`` has the number of each
+    token's word, ``times`` how often each word occurs in the training texts.
 
     State 0 is the empty context.  ``arcs`` finds an arc by the number of its state times
     the number of different words, plus the word's number.
     """
 
     def __init__(self, grams: list[tuple[np.ndarray, ...]], found: np.ndarray, times: np.ndarray, followed: np.ndarray, total: float):
-        vocabulary = np.unique(grams[0][0])
-        self.words = np.searchsorted(vocabulary, grams[0][0])
+        vocabulary, self.words = np.unique(grams[0][0], return_inverse=True)
+        self.times = times[np.searchsorted(found, vocabulary)]
         state = np.zeros(len(found), np.int64)  # of each n-gram that is a context
         left = 1 - followed / np.maximum(times, 1)  # what a context leaves to the next shorter one
         shares = np.zeros(len(found))
@@ -278,14 +279,14 @@ def _walked(shared, total: float):
             times[~rare], followed[~rare] = common_times[place], common_followed[place]
             order = np.argsort(found)
             found, times, followed = found[order], times[order], followed[order]
-            automaton, (word, _, _, text) = Automaton(grams, found, times, followed, total), grams[0]
+            automaton, text = Automaton(grams, found, times, followed, total), grams[0][3]
             count = len(ids) // 8
             bounds = np.searchsorted(text, np.arange(count + 1))
-            seen = times[np.searchsorted(found, word)]
+            base = np.log10((automaton.times + ADDED) / total)
             words = automaton.words.tolist()
             rows.append(pa.table({
-                "id": np.frombuffer(ids, np.int64), "n_tokens": np.diff(bounds), "n_known": np.bincount(text, seen > 0, count).astype(np.int64),
-                "base_score": np.bincount(text, np.log10((seen + ADDED) / total), count),
+                "id": np.frombuffer(ids, np.int64), "n_tokens": np.diff(bounds), "n_known": np.bincount(text, (automaton.times > 0)[automaton.words], count).astype(np.int64),
+                "base_score": np.bincount(text, base[automaton.words], count),
                 "score": np.array([automaton.walk(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]),
             }))
         return pa.concat_tables(rows)

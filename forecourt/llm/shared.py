@@ -38,7 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_folder(df.sparkSession, "llm", name)
     with _settings(df.sparkSession, _WRITING):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
