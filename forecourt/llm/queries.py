@@ -29,7 +29,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of e-mail and IP addresses, card and phone numbers that the
     fixed rules find, a digest of their places, and all spans with those found by context."""
     found = personal_data.personal_data(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, n=n: s.kind == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(personal_data.KINDS)]
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, n))).cast("long").alias(f"n_{kind}") for n, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text("base"), 256).alias("base_sha256"), personal_data.as_text("spans").alias("spans"))
 
 
