@@ -151,7 +151,9 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _merged(bins: pa.Table, capacity: int) -> pa.Table:
-    """The sequences that best fit makes of ``bins``, each with the members of all that it took in."""
+    """The sequences that best fit makes of ``bins``, each with the members of all that it took in.
+
+    The schema stays, so that what is left open can join the next ``bins``."""
     numbers = best_fit(bins.column("fill").to_numpy(), capacity)
     order = np.argsort(numbers, kind="stable")
     members = bins.column("members").combine_chunks().take(pa.array(order))
@@ -164,7 +166,8 @@ def _merged(bins: pa.Table, capacity: int) -> pa.Table:
     offset = before - np.repeat(before[bounds[:-1]], np.diff(bounds))
     flat = pa.StructArray.from_arrays([flat.field("item"), flat.field("size"), pa.array(offset)], ["item", "size", "offset"])
     fill = np.add.reduceat(size, bounds[:-1])
-    return pa.table({"members": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat), "fill": fill})
+    merged = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat)
+    return pa.table([merged.cast(members.type), pa.array(fill)], schema=bins.schema)
 
 
 def pack(items: DataFrame, capacity: int = CAPACITY, size: str = "length") -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecourt.llm import packing
+from forecourt.llm import packing, shared
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = [
@@ -47,6 +47,17 @@ def test_few_sequences_over_many_tasks(spark, monkeypatch):
     assert used <= 1.01 * total / 1000 + 1
 
 
+def test_a_task_with_more_items_than_it_packs_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(packing, "AT_A_TIME", 100)
+    monkeypatch.setitem(shared._WRITING, "spark.sql.execution.arrow.maxRecordsPerBatch", "60")
+    items = spark.range(1000, numPartitions=1).select("id", F.expr("cast(1 + id * 7 % 90 as int)").alias("length"))
+    packed = packing.pack(items, capacity=100)
+    total, used, rows = packed.agg(F.sum("length"), F.countDistinct("sequence_id"), F.countDistinct("id")).first()
+    assert rows == 1000 and packed.count() == 1000
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 100").isEmpty()
+    assert used <= 1.1 * total / 100 + 1
+
+
 def test_items_that_never_share_a_sequence(spark):
     items = spark.createDataFrame([(k, 600 if k else 1500) for k in range(50)], "id long, length int").repartition(5)
     assert packing.pack(items, capacity=1000).select("sequence_id").distinct().count() == 50
