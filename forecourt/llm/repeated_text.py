@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.packed import pack, packed_schema, unpack
 from forecourt.llm.shared import buckets, stored
-from forecourt.llm.text_arrays import BYTE_CODES, prefix_hashes, slices, small_batches, span_hashes
+from forecourt.llm.text_arrays import BYTE_CODES, mix, prefix_hashes, slices, small_batches, span_hashes
 
 WINDOW, GRAM = 100, 32
 CHUNK_BYTES = 1 << 19
@@ -83,7 +83,7 @@ def _anchors(count: int):
 def _packed(held: list, count: int):
     if held:
         columns = dict(zip(_FIELDS, map(np.concatenate, zip(*held, strict=True)), strict=True))
-        yield from pack(columns["anchor"], count, columns)
+        yield from pack(mix(columns["anchor"]), count, columns)  # as least hashes, anchors are mostly small
 
 
 def _repeated(table: pa.Table) -> pa.Table:
